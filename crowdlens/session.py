@@ -12,6 +12,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # Decode JSON objects with repeated keys like a standard decoder: last one wins.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
