@@ -19,8 +19,19 @@ COUNT_COLUMNS = [
 ]
 
 
+_TYPES = {
+    "string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType(), "double": T.DoubleType(),
+    "date": T.DateType(), "timestamp": T.TimestampType(), "boolean": T.BooleanType(),
+}
+
+
 def _schema(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+    """A flat schema from ``"name type, name type"`` with simple types only."""
+    fields = []
+    for part in ddl.split(","):
+        name, kind = part.split()
+        fields.append(T.StructField(name, _TYPES[kind]))
+    return T.StructType(fields)
 
 
 SCHEMAS: dict[str, T.StructType] = {
