@@ -181,15 +181,17 @@ def spend_correlation(facts: DataFrame, spend: DataFrame) -> DataFrame:
 
 
 def robust_anomalies(mart: DataFrame, z: float = 3.5) -> DataFrame:
-    """Rows whose nearby population is far from the place-hour median by robust z-score."""
-    key = ["place_id", "base_hour"]
-    med = mart.groupBy(*key).agg(F.median("population_nearby").alias("median"))
-    dev = mart.join(med, key)
-    mad = (dev.groupBy(*key)
-           .agg(F.median(F.abs(F.col("population_nearby") - F.col("median"))).alias("mad")))
-    scored = dev.join(mad, key).withColumn(
-        "robust_z", F.try_divide(F.lit(0.6745) * (F.col("population_nearby") - F.col("median")),
-                                 F.nullif(F.col("mad"), F.lit(0.0))))
+    """Rows whose nearby population is far from the place-hour median by robust z-score.
+
+    Median and MAD are exact window aggregates over one (place, hour) partition,
+    which holds one row per date and name, so both share one exchange.
+    """
+    w = Window.partitionBy("place_id", "base_hour")
+    with_median = mart.withColumn("median", F.median("population_nearby").over(w))
+    scored = (with_median
+              .withColumn("mad", F.median(F.abs(F.col("population_nearby") - F.col("median"))).over(w))
+              .withColumn("robust_z", F.try_divide(F.lit(0.6745) * (F.col("population_nearby") - F.col("median")),
+                                                   F.nullif(F.col("mad"), F.lit(0.0)))))
     return (scored.where(F.abs(F.col("robust_z")) > F.lit(float(z)))
             .select("place_id", "place_name", "base_date", "base_hour", "population_nearby", "median", "mad",
                     "robust_z"))

@@ -59,6 +59,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+def stream_checkpoint(spark: SparkSession, lake: str, name: str) -> str:
+    """Checkpoint folder of one streaming query: under ``spark.checkpoint.dir``
+    when the session names one, else beside the tables in the lake."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    base = configured.rstrip("/") if configured else f"{lake.rstrip('/')}/_checkpoints"
+    return f"{base}/{name}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Set ``spark.checkpoint.dir`` to ``fallback`` only when the session has none."""
     if not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir():
