@@ -140,3 +140,20 @@ def baseline_index(mart: DataFrame) -> DataFrame:
     return mart.select(
         "place_id", "place_name", "base_date", "base_hour", "population_nearby", "baseline_avg",
         ratio_index(F.col("population_nearby"), F.col("baseline_avg")).alias("baseline_index"))
+
+
+def merge_increment(old_mart: DataFrame, places: DataFrame, facts: DataFrame, increment: DataFrame,
+                    radius_m: float = 500.0, loaded_at: _dt.datetime | Column | None = None) -> DataFrame:
+    """Upsert an increment of facts into a published mart.
+
+    Every place within ``radius_m`` of an increment fact is rescored over its
+    full history (``facts`` holds all facts, increment included): a late row, a
+    new peak or a new hour changes that place's earlier rows too.  Rows of
+    places the increment does not reach are carried over unchanged, their
+    ``loaded_at`` included.
+    """
+    master = backfill_geom(places)
+    reached = place_fact_links(master, increment.where(is_usable(F.col("geom"))), radius_m).select("place_id").distinct()
+    fresh = popularity_mart(master.join(reached, "place_id", "left_semi"), facts, radius_m, loaded_at)
+    kept = old_mart.join(reached, "place_id", "left_anti")
+    return kept.select(*MART_COLUMNS).unionByName(fresh.select(*MART_COLUMNS))

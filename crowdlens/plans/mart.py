@@ -88,3 +88,26 @@ def current_mart(spark: SparkSession, lake: str | None = None) -> DataFrame:
 def baseline_index(spark: SparkSession, root: str, radius_m: float = 500.0) -> DataFrame:
     """Each mart row against its place's hour-of-day average."""
     return pop.baseline_index(mart_frame(spark, root, radius_m))
+
+
+def mart_incremental_merge(spark: SparkSession, root: str, cutoff: _dt.datetime | None = None,
+                           radius_m: float = 500.0, lake: str | None = None) -> DataFrame:
+    """Publish the mart over facts loaded before ``cutoff``, then merge the facts
+    loaded at or after it and publish the merged mart as the next version.
+
+    ``cutoff`` defaults to three days before the latest load.
+    """
+    lake = lake_root(spark, lake)
+    places = read_table(spark, root, "dim_place")
+    facts = read_table(spark, root, "fact_population_hourly")
+    if cutoff is None:
+        cutoff = facts.agg(F.max("loaded_at")).first()[0] - _dt.timedelta(days=3)
+    before = facts.where(F.col("loaded_at") < F.lit(cutoff))
+    increment = facts.where(F.col("loaded_at") >= F.lit(cutoff))
+    table = f"{lake}/{MART_TABLE}_merge"
+    old_path = publish(pop.popularity_mart(places, before, radius_m), table, partition_by=["base_date"])
+    old = spark.read.parquet(old_path).select(*pop.MART_COLUMNS)
+    merged = pop.merge_increment(old, places, facts, increment, radius_m)
+    path = publish(merged, table, partition_by=["base_date"], range_by=["base_date", "place_id"],
+                   sort_within=["base_date", "place_id", "base_hour"])
+    return spark.read.parquet(path).select(*pop.MART_COLUMNS)

@@ -128,3 +128,10 @@ def end_to_end_refresh(spark: SparkSession, root: str, lake: str | None = None,
     fact = publish_fact(spark, S.hourly_population(staged, read_table(spark, root, "dim_area"), loaded_at), lake)
     mart = pop.popularity_index(pop.nearby_population(master, fact), loaded_at)
     return publish_mart(spark, mart, lake)
+
+
+def match_place_area_names(spark: SparkSession, root: str, max_distance: int = 2) -> DataFrame:
+    """Best area per place by normalised name."""
+    from crowdlens.operators.names import match_names
+
+    return match_names(read_table(spark, root, "dim_place"), read_table(spark, root, "dim_area"), max_distance)
