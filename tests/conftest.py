@@ -5,8 +5,15 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+if os.path.basename(REPO) == "_checks":
+    REPO = os.path.dirname(REPO)
+
+
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers import the package from the repository checkout.
+    os.environ["PYTHONPATH"] = os.pathsep.join([REPO, *[p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]])
     scratch = tempfile.mkdtemp(prefix="crowdlens-tests-")
     session = (SparkSession.builder.master("local[*]")
                .appName("crowdlens-tests")
