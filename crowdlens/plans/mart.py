@@ -59,7 +59,7 @@ def publish_mart(spark: SparkSession, mart: DataFrame, lake: str | None = None)
     """Replace the published mart: a new version partitioned by date, files
     range-split by date and place and sorted by place and hour."""
     path = publish(mart, f"{lake_root(spark, lake)}/{MART_TABLE}", partition_by=["base_date"],
-                   range_by=["base_date", "place_id"], sort_within=["base_date", "place_id", "base_hour"])
+                   rebalance_by=["base_date"], sort_within=["base_date", "place_id", "base_hour"])
     return spark.read.parquet(path).select(*pop.MART_COLUMNS)
 
 
@@ -108,6 +108,6 @@ def mart_incremental_merge(spark: SparkSession, root: str, cutoff: _dt.datetime
     old_path = publish(pop.popularity_mart(places, before, radius_m), table, partition_by=["base_date"])
     old = spark.read.parquet(old_path).select(*pop.MART_COLUMNS)
     merged = pop.merge_increment(old, places, facts, increment, radius_m)
-    path = publish(merged, table, partition_by=["base_date"], range_by=["base_date", "place_id"],
+    path = publish(merged, table, partition_by=["base_date"], rebalance_by=["base_date"],
                    sort_within=["base_date", "place_id", "base_hour"])
     return spark.read.parquet(path).select(*pop.MART_COLUMNS)

@@ -57,7 +57,7 @@ def payload_cast_errors(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_fact(spark: SparkSession, fact: DataFrame, lake: str) -> DataFrame:
     path = publish(fact, f"{lake}/fact_population_hourly", partition_by=["base_date"],
-                   range_by=["base_date", "area_id"], sort_within=["base_date", "area_id", "base_hour"])
+                   rebalance_by=["base_date"], sort_within=["base_date", "area_id", "base_hour"])
     return spark.read.schema(SCHEMAS["fact_population_hourly"]).parquet(path).select(*S.FACT_COLUMNS)
 
 
@@ -119,13 +119,15 @@ def end_to_end_refresh(spark: SparkSession, root: str, lake: str | None = None,
     from crowdlens.plans.ingest import append_raw_tables
 
     lake = lake_root(spark, lake)
-    classified = R.classify(read_table(spark, root, "responses"))
+    # Decoded once, used by both raw tables and both staging tables.
+    classified = R.classify(read_table(spark, root, "responses")).persist()
     append_raw_tables(spark, classified, lake)
     hits = _publish_and_read(spark, S.stage_places(classified), f"{lake}/stg_place")
     staged = _publish_and_read(spark, S.stage_population(classified), f"{lake}/stg_population_hourly")
     merged = pop.backfill_geom(S.build_dim_place(read_table(spark, root, "dim_place"), hits))
     master = spark.read.schema(SCHEMAS["dim_place"]).parquet(publish(merged, f"{lake}/dim_place"))
     fact = publish_fact(spark, S.hourly_population(staged, read_table(spark, root, "dim_area"), loaded_at), lake)
+    classified.unpersist()
     mart = pop.popularity_index(pop.nearby_population(master, fact), loaded_at)
     return publish_mart(spark, mart, lake)
 

@@ -48,17 +48,18 @@ def current_version(spark: SparkSession, table_dir: str) -> str | None:
 
 
 def publish(df: DataFrame, table_dir: str, partition_by: list[str] | None = None,
-            sort_within: list[str] | None = None, range_by: list[str] | None = None) -> str:
+            sort_within: list[str] | None = None, rebalance_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version of the table and return its path.
 
-    ``range_by`` range-partitions before the write so each file covers a narrow
-    key range (good min/max skipping) without funnelling a whole partition value
-    into one task; ``sort_within`` clusters rows inside each file.
+    ``rebalance_by`` groups rows by those columns before the write so each task
+    writes few folders; adaptive execution coalesces small groups and splits a
+    large one (a busy date) over several tasks.  ``sort_within`` clusters rows
+    inside each file for min/max skipping.
     """
     path = new_version_path(table_dir)
     out = df
-    if range_by:
-        out = out.repartitionByRange(*range_by)
+    if rebalance_by:
+        out = out.hint("rebalance", *rebalance_by)
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
     writer = out.write.mode("errorifexists")

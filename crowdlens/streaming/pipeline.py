@@ -145,24 +145,33 @@ class Pipeline:
         version = current_version(self.spark, self.published(table))
         return None if version is None else self.spark.read.parquet(version)
 
-    def _write_batch(self, df: DataFrame, table: str, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.batch_dir(table)}/batch_id={batch_id}")
+    def _write_batch(self, df: DataFrame, table: str, batch_id: int, partition_by: str | None = None) -> None:
+        """Write one batch's rows, replacing an earlier attempt of the same batch.
+
+        Partitioning by a date inside the batch folder lets later refreshes
+        read only the dates they touch.
+        """
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(f"{self.batch_dir(table)}/batch_id={batch_id}")
 
     # ---- watermarks ------------------------------------------------------------
-    def _max(self, table: str, column: Column, before_batch: int | None) -> _dt.datetime | None:
-        rows = self.read_batches(table)
-        if rows is None:
+    def _max(self, column: str, before_batch: int | None) -> _dt.datetime | None:
+        """Largest event time over the batches so far, from one summary row per batch."""
+        marks = self.read_batches("marks")
+        if marks is None:
             return None
         if before_batch is not None:
-            rows = rows.where(F.col("batch_id") < before_batch)
-        return rows.agg(F.max(column)).first()[0]
+            marks = marks.where(F.col("batch_id") < before_batch)
+        return marks.agg(F.max(column)).first()[0]
 
     def response_watermark(self, before_batch: int | None = None) -> _dt.datetime | None:
-        latest = self._max("outcomes", F.col("collected_at"), before_batch)
+        latest = self._max("max_collected_at", before_batch)
         return None if latest is None else latest - self.delay
 
     def population_watermark(self, before_batch: int | None = None) -> _dt.datetime | None:
-        latest = self._max("stg_population_hourly", event_time(), before_batch)
+        latest = self._max("max_event_time", before_batch)
         return None if latest is None else latest - self.delay
 
     # ---- one micro-batch ---------------------------------------------------------
@@ -181,22 +190,29 @@ class Pipeline:
             outcomes = classified.select(
                 *KEY, F.when(F.col("ok"), "ok").otherwise("error").alias("outcome"), "error", "http_status",
                 "collected_date")
-            self._write_batch(outcomes, "outcomes", batch_id)
+            self._write_batch(outcomes, "outcomes", batch_id, "collected_date")
             self._write_batch(R.place_search_raw(classified), "google_places_raw", batch_id)
             self._write_batch(R.population_raw(classified), "seoul_realtime_population", batch_id)
             A.write_lines(R.archive_rows(classified), f"{self.root}/archive/batch_id={batch_id}")
             staged = S.stage_population(classified).where(F.col("area_id").isNotNull())
-            staged = staged.withColumn("event_time", event_time())
+            staged = (staged.withColumn("event_time", event_time())
+                      .withColumn("base_date", F.to_date(local_clock(F.col("event_time")))))
             late = F.lit(False) if population_wm is None else F.col("event_time") < F.lit(population_wm)
-            self._write_batch(staged.where(late).drop("event_time"), "late_population", batch_id)
-            self._write_batch(staged.where(~late).drop("event_time"), "stg_population_hourly", batch_id)
+            self._write_batch(staged.where(late).drop("event_time"), "late_population", batch_id, "base_date")
+            self._write_batch(staged.where(~late).drop("event_time"), "stg_population_hourly", batch_id, "base_date")
             touched_hours = (classified.select("source", "collected_date",
                                                F.hour(utc_clock(F.col("collected_at"))).cast("int")
                                                .alias("collected_hour")).distinct())
         finally:
             classified.unpersist()
-        self.refresh_health(touched_hours, self.response_watermark())
         on_time = self.read_batches("stg_population_hourly").where(F.col("batch_id") == batch_id)
+        batch_outcomes = self.read_batches("outcomes").where(F.col("batch_id") == batch_id)
+        max_collected = batch_outcomes.agg(F.max("collected_at")).first()[0]
+        max_event = on_time.agg(F.max(event_time())).first()[0]
+        marks = self.spark.createDataFrame([(max_collected, max_event)],
+                                           "max_collected_at timestamp, max_event_time timestamp")
+        self._write_batch(marks, "marks", batch_id)
+        self.refresh_health(touched_hours, self.response_watermark())
         self.refresh_population(on_time.withColumn("event_time", event_time()), self.population_watermark())
 
     # ---- fetch health ----------------------------------------------------------------
@@ -248,10 +264,11 @@ class Pipeline:
         if pending is not None:
             keys = keys.unionByName(pending.select(*HOUR_KEY)).distinct()
         keys = keys.persist()
-        staged = self.read_batches("stg_population_hourly").withColumn("event_time", event_time())
+        dates = [r[0] for r in keys.select("base_date").distinct().collect()]
+        staged = (self.read_batches("stg_population_hourly").where(F.col("base_date").isin(dates))
+                  .withColumn("event_time", event_time()))
         local = local_clock(F.col("event_time"))
-        relevant = (staged.withColumn("base_date", F.to_date(local))
-                    .withColumn("base_hour", F.hour(local).cast("bigint"))
+        relevant = (staged.withColumn("base_hour", F.hour(local).cast("bigint"))
                     .join(keys, HOUR_KEY, "left_semi")
                     .drop("base_date", "base_hour", "event_time", "batch_id"))
         fresh = S.hourly_population(relevant, self.areas)
@@ -261,7 +278,8 @@ class Pipeline:
         old = self.read_published("fact_population_hourly")
         emitted_now = fresh.where("_closed").drop("_closed")
         emitted = emitted_now if old is None else old.join(keys, HOUR_KEY, "left_anti").unionByName(emitted_now)
-        publish(emitted, self.published("fact_population_hourly"), partition_by=["base_date"])
+        publish(emitted, self.published("fact_population_hourly"), partition_by=["base_date"],
+                rebalance_by=["base_date"])
         publish(fresh.where(~F.col("_closed")).drop("_closed"), self.published("fact_population_hourly_pending"))
         if self.places is not None:
             self._refresh_mart(emitted_now)
@@ -295,13 +313,13 @@ class Pipeline:
         replayed = self.read_batches("stg_population_hourly").where(F.col("batch_id") < 0)
         todo = late.drop("batch_id")
         if replayed is not None:
-            todo = todo.join(replayed.drop("batch_id"), ["run_id", "request_name", "collected_at", "position"],
-                             "left_anti")
+            todo = todo.join(replayed.drop("batch_id", "base_date"),
+                             ["run_id", "request_name", "collected_at", "position"], "left_anti")
         todo = todo.persist()
         n = todo.count()
         if n:
             replay_id = -(self.read_batches("stg_population_hourly").agg(F.max("batch_id")).first()[0] + 1)
-            self._write_batch(todo, "stg_population_hourly", replay_id)
+            self._write_batch(todo, "stg_population_hourly", replay_id, "base_date")
             rows = self.read_batches("stg_population_hourly").where(F.col("batch_id") == replay_id)
             self.refresh_population(rows.withColumn("event_time", event_time()), self.population_watermark())
         todo.unpersist()
