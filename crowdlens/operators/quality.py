@@ -112,17 +112,26 @@ def targets_due(targets: DataFrame, responses: DataFrame, as_of: _dt.datetime |
                     (F.col("last_success_at").isNull() | (F.col("last_success_at") < horizon)).alias("due")))
 
 
+def deduplicate(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
+    """One deterministic survivor per key: the row with the largest ``order``.
+
+    ``order`` lists columns compared left to right (wrap a column in ``-`` or a
+    descending rank expression for "smallest wins").  It is a partial
+    ``max_by`` aggregate, so a hot key is combined before the shuffle.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    picked = (df.groupBy(*keys)
+              .agg(F.max_by(F.struct(*rest), F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)])).alias("r")))
+    return picked.select(*[F.col(c) if c in keys else F.col(f"r.{c}").alias(c) for c in df.columns])
+
+
 def deduplicate_facts(facts: DataFrame) -> DataFrame:
     """One row per area, source, date and hour: latest ``loaded_at``, then latest ``base_time``.
 
     A partial ``max_by`` aggregate, so a hot area is combined map-side.
     """
-    cols = facts.columns
-    key = ["area_id", "source", "base_date", "base_hour"]
-    rest = [c for c in cols if c not in key]
-    picked = (facts.groupBy(*key)
-              .agg(F.max_by(F.struct(*rest), F.struct("loaded_at", "base_time")).alias("r")))
-    return picked.select(*[F.col(c) if c in key else F.col(f"r.{c}").alias(c) for c in cols])
+    return deduplicate(facts, ["area_id", "source", "base_date", "base_hour"],
+                       [F.col("loaded_at"), F.col("base_time")])
 
 
 def flag_abnormal(facts: DataFrame, ratio: float = 3.0) -> DataFrame:
