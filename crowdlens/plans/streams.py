@@ -66,6 +66,8 @@ def late_row_replay(spark: SparkSession, root: str, lake: str | None = None) ->
     pipe = caught_up(spark, root, lake)
     late = pipe.read_batches("late_population")
     fact = pipe.read_published("fact_population_hourly")
+    if late is None:
+        return fact.limit(0)
     local = F.from_utc_timestamp(F.coalesce(F.col("observed_at"), F.col("collected_at")), "+09:00")
     hours = late.select("area_id", F.to_date(local).alias("base_date"),
                         F.hour(local).cast("bigint").alias("base_hour")).distinct()

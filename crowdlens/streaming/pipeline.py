@@ -29,6 +29,7 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,10 +137,15 @@ class Pipeline:
         return f"{self.root}/published/{table}"
 
     def read_batches(self, table: str) -> DataFrame | None:
+        """All batches of a table, or None while no batch has written a row."""
         fs, jpath = _fs(self.spark, self.batch_dir(table))
         if not fs.exists(jpath):
             return None
-        return self.spark.read.option("basePath", self.batch_dir(table)).parquet(self.batch_dir(table))
+        try:
+            return self.spark.read.option("basePath", self.batch_dir(table)).parquet(self.batch_dir(table))
+        except AnalysisException:
+            # Only empty batches so far: partitioned writes of no rows leave no files.
+            return None
 
     def read_published(self, table: str) -> DataFrame | None:
         version = current_version(self.spark, self.published(table))
@@ -176,6 +182,8 @@ class Pipeline:
 
     # ---- one micro-batch ---------------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         health_wm = self.response_watermark(batch_id)
         population_wm = self.population_watermark(batch_id)
         classified = R.classify(batch).withColumn("collected_date", utc_date(F.col("collected_at")))
@@ -205,15 +213,17 @@ class Pipeline:
                                                .alias("collected_hour")).distinct())
         finally:
             classified.unpersist()
-        on_time = self.read_batches("stg_population_hourly").where(F.col("batch_id") == batch_id)
+        staged_all = self.read_batches("stg_population_hourly")
+        on_time = None if staged_all is None else staged_all.where(F.col("batch_id") == batch_id)
         batch_outcomes = self.read_batches("outcomes").where(F.col("batch_id") == batch_id)
         max_collected = batch_outcomes.agg(F.max("collected_at")).first()[0]
-        max_event = on_time.agg(F.max(event_time())).first()[0]
+        max_event = None if on_time is None else on_time.agg(F.max(event_time())).first()[0]
         marks = self.spark.createDataFrame([(max_collected, max_event)],
                                            "max_collected_at timestamp, max_event_time timestamp")
         self._write_batch(marks, "marks", batch_id)
         self.refresh_health(touched_hours, self.response_watermark())
-        self.refresh_population(on_time.withColumn("event_time", event_time()), self.population_watermark())
+        if on_time is not None:
+            self.refresh_population(on_time.withColumn("event_time", event_time()), self.population_watermark())
 
     # ---- fetch health ----------------------------------------------------------------
     def refresh_health(self, touched: DataFrame, watermark: _dt.datetime | None, close_all: bool = False) -> None:
@@ -264,9 +274,12 @@ class Pipeline:
         if pending is not None:
             keys = keys.unionByName(pending.select(*HOUR_KEY)).distinct()
         keys = keys.persist()
+        staged_all = self.read_batches("stg_population_hourly")
+        if staged_all is None:
+            keys.unpersist()
+            return
         dates = [r[0] for r in keys.select("base_date").distinct().collect()]
-        staged = (self.read_batches("stg_population_hourly").where(F.col("base_date").isin(dates))
-                  .withColumn("event_time", event_time()))
+        staged = staged_all.where(F.col("base_date").isin(dates)).withColumn("event_time", event_time())
         local = local_clock(F.col("event_time"))
         relevant = (staged.withColumn("base_hour", F.hour(local).cast("bigint"))
                     .join(keys, HOUR_KEY, "left_semi")
@@ -304,13 +317,14 @@ class Pipeline:
     def replay_late_rows(self) -> int:
         """Merge rows that missed the watermark and re-emit their hours and mart rows.
 
-        The replayed rows join the staged table under a negative batch id, so a
-        repeated replay rewrites the same folder.  Returns the number replayed.
+        The replayed rows join the staged table under a fresh negative batch id;
+        rows already replayed are skipped.  Returns the number replayed.
         """
         late = self.read_batches("late_population")
         if late is None:
             return 0
-        replayed = self.read_batches("stg_population_hourly").where(F.col("batch_id") < 0)
+        staged_all = self.read_batches("stg_population_hourly")
+        replayed = None if staged_all is None else staged_all.where(F.col("batch_id") < 0)
         todo = late.drop("batch_id")
         if replayed is not None:
             todo = todo.join(replayed.drop("batch_id", "base_date"),
@@ -318,7 +332,9 @@ class Pipeline:
         todo = todo.persist()
         n = todo.count()
         if n:
-            replay_id = -(self.read_batches("stg_population_hourly").agg(F.max("batch_id")).first()[0] + 1)
+            # Replays take fresh negative ids, so no replay overwrites another.
+            lowest = 0 if staged_all is None else (staged_all.agg(F.min("batch_id")).first()[0] or 0)
+            replay_id = min(lowest, 0) - 1
             self._write_batch(todo, "stg_population_hourly", replay_id, "base_date")
             rows = self.read_batches("stg_population_hourly").where(F.col("batch_id") == replay_id)
             self.refresh_population(rows.withColumn("event_time", event_time()), self.population_watermark())
