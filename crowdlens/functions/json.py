@@ -1,7 +1,7 @@
 """Strictly typed access into parsed JSON (``VARIANT``) values.
 
 ``try_variant_get`` casts across JSON types (a number read as a string gives its
-text).  The payload contracts want a field of the wrong JSON type to be NULL, so
+text).  Staging wants a field of the wrong JSON type to be NULL, so
 these helpers check the variant's type first.  Everything stays a built-in
 expression.
 """

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from crowdlens.operators import popularity as pop
 from crowdlens.session import lake_root, stream_checkpoint
 from crowdlens.sources.tables import read_table, table_path
-from crowdlens.streaming.pipeline import Pipeline, run, stream_root
+from crowdlens.streaming.incremental import IncrementalIngest, run, stream_root
 
 
 def caught_up(spark: SparkSession, root: str, lake: str | None = None, delay_minutes: int = 30,
-              max_files_per_trigger: int | None = None) -> Pipeline:
+              max_files_per_trigger: int | None = None) -> IncrementalIngest:
     """Run the stream over ``root``'s responses until caught up, close all hours
     and replay late rows.  A second call resumes from the checkpoint."""
     lake = lake_root(spark, lake)

@@ -117,7 +117,7 @@ def _local_hours(rows: DataFrame) -> DataFrame:
                        F.hour(local).cast("bigint").alias("base_hour")).distinct()
 
 
-class Pipeline:
+class IncrementalIngest:
     """The tables one streaming ingest maintains below ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, places: DataFrame | None = None,
@@ -359,14 +359,14 @@ class Pipeline:
 def run(spark: SparkSession, landing: str, root: str, checkpoint: str, places: DataFrame | None = None,
         areas: DataFrame | None = None, delay_minutes: int = 30, trigger: str = "available_now",
         max_files_per_trigger: int | None = None):
-    """Start the streaming ingest over ``landing``; returns ``(pipeline, query)``.
+    """Start the streaming ingest over ``landing``; returns ``(ingest, query)``.
 
     ``trigger`` is ``available_now`` (process everything landed, then stop) or a
     processing-time interval such as ``"10 minutes"`` for a job that keeps
     running.  Progress lives in ``checkpoint``, so a stopped job resumes where
     it left off.
     """
-    pipe = Pipeline(spark, root, places, areas, delay_minutes)
+    pipe = IncrementalIngest(spark, root, places, areas, delay_minutes)
     writer = (read_landing(spark, landing, max_files_per_trigger).writeStream
               .foreachBatch(pipe.process).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if trigger == "available_now" else writer.trigger(processingTime=trigger)

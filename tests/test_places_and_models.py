@@ -1,6 +1,5 @@
 """Place staging and master upsert against plain Python; model acceptance criteria."""
 
-import datetime as dt
 import json
 import os
 
@@ -8,7 +7,6 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from crowdlens.operators import models as M
 from crowdlens.operators import responses as R
 from crowdlens.operators import staging as S
 from crowdlens.plans import models, reports

@@ -5,7 +5,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from crowdlens.operators import quality as Q
 from crowdlens.operators import reports as B

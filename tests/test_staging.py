@@ -2,13 +2,10 @@
 
 import datetime as dt
 import json
-import os
 import re
 import unicodedata
 
 import pandas as pd
-import pytest
-from pyspark.sql import functions as F
 
 from crowdlens.operators import responses as R
 from crowdlens.operators import staging as S

@@ -11,7 +11,7 @@ from crowdlens.operators import quality as Q
 from crowdlens.operators import responses as R
 from crowdlens.operators import staging as S
 from crowdlens.sources.tables import read_table
-from crowdlens.streaming.pipeline import run
+from crowdlens.streaming.incremental import run
 
 
 def _same(a, b):
