@@ -81,11 +81,15 @@ def error_text(status: Column | None = None, body: Column | None = None,
 
 
 def classify(responses: DataFrame) -> DataFrame:
-    """Deduplicate and add ``ok`` and ``error`` (NULL on successes)."""
-    ok = success()
-    return (distinct_responses(responses)
-            .withColumn("ok", ok)
-            .withColumn("error", F.when(~F.col("ok"), error_text())))
+    """Add ``ok`` and ``error`` (NULL on successes) and drop landed copies.
+
+    The outcome is computed before the dedupe (copies are identical rows, so
+    it is the same either way): jobs that only count outcomes then shuffle
+    keys and flags, and the response bodies never leave the scan.
+    """
+    flagged = (responses.withColumn("ok", success())
+               .withColumn("error", F.when(~F.col("ok"), error_text())))
+    return distinct_responses(flagged)
 
 
 def response_errors(responses: DataFrame) -> DataFrame:
