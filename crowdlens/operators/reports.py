@@ -233,3 +233,27 @@ def forecast_errors(mart: DataFrame, forecast: DataFrame, cutoff: _dt.date, hori
     per_place = pairs.groupBy("place_id").agg(*aggs)
     overall = pairs.agg(*aggs).select(F.lit("*").alias("place_id"), "pairs", "mae", "rmse")
     return per_place.unionByName(overall)
+
+
+def zone_popularity_index(zone_hours: DataFrame) -> DataFrame:
+    """Zone population per hour scored 0-100 against the zone's own peak, with
+    the zone's hour-of-day average; the zone-level counterpart of the mart."""
+    by_zone = Window.partitionBy("zone_id")
+    by_hour = Window.partitionBy("zone_id", "base_hour")
+    return zone_hours.select(
+        "zone_id", "kind", "base_date", "base_hour", "population",
+        ratio_index(F.col("population"), F.max("population").over(by_zone)).alias("popularity_index"),
+        F.avg("population").over(by_hour).alias("baseline_avg"))
+
+
+def congestion_label_ranges(facts: DataFrame) -> DataFrame:
+    """Per area and reported congestion label: how many hours carry it and the
+    effective population range behind it (labels trimmed, lower-cased, spaces
+    to '_'; hours without a label are left out)."""
+    label = F.regexp_replace(F.lower(F.trim(F.col("congestion_level"))), " +", "_")
+    pop = effective_population()
+    return (facts.select("area_id", label.alias("congestion_level"), pop.alias("population"))
+            .where(F.col("congestion_level").isNotNull() & (F.col("congestion_level") != ""))
+            .groupBy("area_id", "congestion_level")
+            .agg(F.count(F.lit(1)).alias("hours"), F.min("population").alias("min_population"),
+                 F.avg("population").alias("avg_population"), F.max("population").alias("max_population")))

@@ -119,3 +119,13 @@ def place_ridership_500m(spark: SparkSession, root: str, radius_m: float = 500.0
 
 def zone_place_leaderboard(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     return G.zone_place_leaderboard(mart_frame(spark, root), _t(spark, root, "dim_place"), _t(spark, root, "zones"), k)
+
+
+def zone_popularity_index(spark: SparkSession, root: str) -> DataFrame:
+    """0-100 index per district or trade area and hour against the zone's own peak."""
+    return B.zone_popularity_index(G.zone_population(conformed_facts(spark, root), _t(spark, root, "zones")))
+
+
+def congestion_label_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Population range behind each reported congestion label, per area."""
+    return B.congestion_label_ranges(conformed_facts(spark, root))
