@@ -40,8 +40,15 @@ POPULATION_PATH_PREFIX = "json/citydata_ppltn/1/5/"
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Rows landed twice count once.  Copies agree on the response identity."""
-    return responses.dropDuplicates(RESPONSE_KEY)
+    """Rows landed twice count once.  Copies agree on the response identity.
+
+    Written as a grouping with one ``first`` per column (copies are equal rows,
+    so any copy's values are the values): columns a job never reads are pruned
+    from the shuffle one by one.
+    """
+    rest = [c for c in responses.columns if c not in RESPONSE_KEY]
+    return (responses.groupBy(*RESPONSE_KEY).agg(*[F.first(c).alias(c) for c in rest])
+            .select(*responses.columns))
 
 
 def parses(body: Column) -> Column:
@@ -87,8 +94,9 @@ def classify(responses: DataFrame) -> DataFrame:
     it is the same either way): jobs that only count outcomes then shuffle
     keys and flags, and the response bodies never leave the scan.
     """
-    flagged = (responses.withColumn("ok", success())
-               .withColumn("error", F.when(~F.col("ok"), error_text())))
+    ok = success()
+    flagged = responses.select("run_id", "source", "name", "collected_at", "http_status", "body",
+                               ok.alias("ok"), F.when(~ok, error_text()).alias("error"))
     return distinct_responses(flagged)
 
 

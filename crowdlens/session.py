@@ -28,6 +28,26 @@ def build_session(app: str = "crowdlens", master: str | None = None,
     return builder.getOrCreate()
 
 
+def scale_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings that size scans and shuffles to the input.
+
+    File splits of ``target_partition_bytes``; an initial shuffle width of about
+    one partition per split (at least three per core), which adaptive execution
+    then coalesces toward the advisory size; skewed join partitions are split
+    when they exceed five times the median.
+    """
+    splits = max(1, -(-int(input_bytes) // target_partition_bytes))
+    shuffle = max(3 * int(total_cores), splits)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(shuffle),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 << 20),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(256 << 20),
+    }
+
+
 def lake_root(spark: SparkSession, lake: str | None = None) -> str:
     """Root folder of the tables the jobs publish.
 
