@@ -3,7 +3,7 @@ streaming ingest until it has caught up, then reads the table it owns."""
 
 from __future__ import annotations
 
-import os
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,51 +21,52 @@ def caught_up(spark: SparkSession, root: str, lake: str | None = None, delay_min
     lake = lake_root(spark, lake)
     landing = table_path(root, "responses")
     out = stream_root(lake, landing)
-    checkpoint = stream_checkpoint(spark, lake, os.path.basename(out))
-    pipe, query = run(spark, landing, out, checkpoint, read_table(spark, root, "dim_place"),
-                      read_table(spark, root, "dim_area"), delay_minutes,
-                      max_files_per_trigger=max_files_per_trigger)
+    # The checkpoint belongs to this output location: a new lake starts afresh.
+    checkpoint = stream_checkpoint(spark, lake, "ingest_" + hashlib.sha1(out.encode("utf-8")).hexdigest()[:16])
+    ingest, query = run(spark, landing, out, checkpoint, read_table(spark, root, "dim_place"),
+                        read_table(spark, root, "dim_area"), delay_minutes,
+                        max_files_per_trigger=max_files_per_trigger)
     query.awaitTermination()
-    pipe.finish()
-    pipe.replay_late_rows()
-    return pipe
+    ingest.finish()
+    ingest.replay_late_rows()
+    return ingest
 
 
 def ingest_stream(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """One row per distinct landed response with its outcome and error text."""
-    pipe = caught_up(spark, root, lake)
-    return pipe.read_batches("outcomes").select("run_id", "source", "name", "collected_at", "outcome", "error")
+    ingest = caught_up(spark, root, lake)
+    return ingest.read_batches("outcomes").select("run_id", "source", "name", "collected_at", "outcome", "error")
 
 
 def response_health_stream(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
-    pipe = caught_up(spark, root, lake)
-    return pipe.read_published("response_health")
+    ingest = caught_up(spark, root, lake)
+    return ingest.read_published("response_health")
 
 
 def clean_population_stream(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
-    pipe = caught_up(spark, root, lake)
-    return pipe.read_published("clean_population").select(
+    ingest = caught_up(spark, root, lake)
+    return ingest.read_published("clean_population").select(
         "area_id", "event_time", "run_id", "collected_at", "position", "area_name", "congestion_level",
         "population_total", "max_population", "min_population")
 
 
 def hourly_population_stream(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
-    pipe = caught_up(spark, root, lake)
-    return pipe.read_published("fact_population_hourly").select(
+    ingest = caught_up(spark, root, lake)
+    return ingest.read_published("fact_population_hourly").select(
         "area_id", "base_date", "base_hour", "base_time", "area_name", "source", "population_total",
         "max_population", "geom", "loaded_at")
 
 
 def mart_refresh_stream(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
-    pipe = caught_up(spark, root, lake)
-    return pipe.read_published("popularity_mart").select(*pop.MART_COLUMNS)
+    ingest = caught_up(spark, root, lake)
+    return ingest.read_published("popularity_mart").select(*pop.MART_COLUMNS)
 
 
 def late_row_replay(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Hourly fact rows re-emitted for hours that received rows behind the watermark."""
-    pipe = caught_up(spark, root, lake)
-    late = pipe.read_batches("late_population")
-    fact = pipe.read_published("fact_population_hourly")
+    ingest = caught_up(spark, root, lake)
+    late = ingest.read_batches("late_population")
+    fact = ingest.read_published("fact_population_hourly")
     if late is None:
         return fact.limit(0)
     local = F.from_utc_timestamp(F.coalesce(F.col("observed_at"), F.col("collected_at")), "+09:00")

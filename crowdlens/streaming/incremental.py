@@ -6,9 +6,10 @@ Landed responses are read as a file stream.  Each micro-batch goes through
 1. decode the batch and drop responses an earlier batch already ingested
    (anti-join on the response key against the outcome table, pruned to the
    batch's collection dates);
-2. write the batch's outcomes, raw place and population rows, archive lines
-   and staged population rows into folders named by batch id, replacing any
-   earlier attempt of the same batch, so a retried batch is idempotent;
+2. write the batch's outcomes, raw place and population rows and staged
+   population rows into folders named by batch id, replacing any earlier
+   attempt of the same batch, and each payload to the archive under its object
+   key, so a retried batch is idempotent;
 3. refresh the derived tables for just the keys the batch touched: fetch
    health for its hours, clean population rows for its areas and observation
    times, the hourly fact for its areas and hours, and the mart for every
@@ -184,7 +185,6 @@ class IncrementalIngest:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        health_wm = self.response_watermark(batch_id)
         population_wm = self.population_watermark(batch_id)
         classified = R.classify(batch).withColumn("collected_date", utc_date(F.col("collected_at")))
         seen = self.read_batches("outcomes")
@@ -201,13 +201,15 @@ class IncrementalIngest:
             self._write_batch(outcomes, "outcomes", batch_id, "collected_date")
             self._write_batch(R.place_search_raw(classified), "google_places_raw", batch_id)
             self._write_batch(R.population_raw(classified), "seoul_realtime_population", batch_id)
-            A.write_lines(R.archive_rows(classified), f"{self.root}/archive/batch_id={batch_id}")
+            # One document per key: a retried batch rewrites the same files.
+            A.write_documents(R.archive_rows(classified), f"{self.root}/archive")
             staged = S.stage_population(classified).where(F.col("area_id").isNotNull())
             staged = (staged.withColumn("event_time", event_time())
-                      .withColumn("base_date", F.to_date(local_clock(F.col("event_time")))))
+                      .withColumn("base_date", F.to_date(local_clock(F.col("event_time")))).persist())
             late = F.lit(False) if population_wm is None else F.col("event_time") < F.lit(population_wm)
             self._write_batch(staged.where(late).drop("event_time"), "late_population", batch_id, "base_date")
             self._write_batch(staged.where(~late).drop("event_time"), "stg_population_hourly", batch_id, "base_date")
+            staged.unpersist()
             touched_hours = (classified.select("source", "collected_date",
                                                F.hour(utc_clock(F.col("collected_at"))).cast("int")
                                                .alias("collected_hour")).distinct())
@@ -311,7 +313,8 @@ class IncrementalIngest:
         places = master if old is None else master.join(reached, "place_id", "left_semi")
         fresh = pop.popularity_mart(places, facts, self.radius_m).select(*pop.MART_COLUMNS)
         out = fresh if old is None else old.select(*pop.MART_COLUMNS).join(reached, "place_id", "left_anti").unionByName(fresh)
-        publish(out, self.published("popularity_mart"))
+        publish(out, self.published("popularity_mart"), partition_by=["base_date"], rebalance_by=["base_date"],
+                sort_within=["base_date", "place_id", "base_hour"])
 
     # ---- replay and close --------------------------------------------------------------
     def replay_late_rows(self) -> int:
@@ -366,9 +369,9 @@ def run(spark: SparkSession, landing: str, root: str, checkpoint: str, places: D
     running.  Progress lives in ``checkpoint``, so a stopped job resumes where
     it left off.
     """
-    pipe = IncrementalIngest(spark, root, places, areas, delay_minutes)
+    ingest = IncrementalIngest(spark, root, places, areas, delay_minutes)
     writer = (read_landing(spark, landing, max_files_per_trigger).writeStream
-              .foreachBatch(pipe.process).option("checkpointLocation", checkpoint))
+              .foreachBatch(ingest.process).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if trigger == "available_now" else writer.trigger(processingTime=trigger)
     query = writer.start()
-    return pipe, query
+    return ingest, query
