@@ -79,6 +79,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+def cut_lineage(spark: SparkSession, df, fallback_dir: str):
+    """Materialise ``df`` once and return a DataFrame reading the stored copy.
+
+    Uses a reliable ``checkpoint()`` into ``spark.checkpoint.dir`` when the
+    session names one (shared storage on a cluster, so lost executors do not
+    lose it); otherwise writes a table under ``fallback_dir`` and reads it back.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        checkpoint_root(spark)
+        return df.checkpoint(eager=True)
+    from crowdlens.sources.versions import publish
+
+    return spark.read.parquet(publish(df, fallback_dir))
+
+
 def stream_checkpoint(spark: SparkSession, lake: str, name: str) -> str:
     """Checkpoint folder of one streaming query: under ``spark.checkpoint.dir``
     when the session names one, else beside the tables in the lake."""
