@@ -36,26 +36,36 @@ def test_stream_equals_batch_after_restart(spark):
         part.drop("rk").coalesce(1).write.parquet(os.path.join(landing, f"part{i}"))
     places, areas = read_table(spark, root, "dim_place"), read_table(spark, root, "dim_area")
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
-    pipe, q = run(spark, landing + "/*", out, ckpt, places, areas, max_files_per_trigger=1)
+    ingest, q = run(spark, landing + "/*", out, ckpt, places, areas, max_files_per_trigger=1)
     q.awaitTermination()
     # Stop, land the rest (late rows and copies included), resume from the checkpoint.
     third.unionByName(again).drop("rk").coalesce(1).write.parquet(os.path.join(landing, "part2"))
-    pipe, q = run(spark, landing + "/*", out, ckpt, places, areas, max_files_per_trigger=1)
+    ingest, q = run(spark, landing + "/*", out, ckpt, places, areas, max_files_per_trigger=1)
     q.awaitTermination()
-    assert pipe.read_batches("outcomes").select("batch_id").distinct().count() == 3
-    pipe.finish()
-    pipe.replay_late_rows()
+    assert ingest.read_batches("outcomes").select("batch_id").distinct().count() == 3
+    ingest.finish()
+    ingest.replay_late_rows()
 
-    outcomes = pipe.read_batches("outcomes")
+    outcomes = ingest.read_batches("outcomes")
     assert outcomes.count() == R.distinct_responses(responses).count()
     want_errors = R.response_errors(responses).select("run_id", "source", "name", "collected_at", "error")
     got_errors = outcomes.where("outcome = 'error'").select("run_id", "source", "name", "collected_at", "error")
     assert _same(got_errors, want_errors)
-    assert _same(pipe.read_published("response_health"), Q.response_health(responses))
+    assert _same(ingest.read_published("response_health"), Q.response_health(responses))
+
+    staged = S.stage_population(R.classify(responses)).where(F.col("area_id").isNotNull())
+    cols = ["run_id", "collected_at", "position", "area_name", "congestion_level", "population_total",
+            "max_population", "min_population"]
+    clean = (staged.withColumn("event_time", F.coalesce("observed_at", "collected_at"))
+             .groupBy("area_id", "event_time")
+             .agg(F.min_by(F.struct(*cols), F.struct("collected_at", "run_id", "position")).alias("r"))
+             .select("area_id", "event_time", *[F.col(f"r.{c}").alias(c) for c in cols]))
+    got_clean = ingest.read_published("clean_population")
+    assert _same(got_clean.select(*clean.columns), clean)
 
     fact = S.hourly_population(S.stage_population(R.classify(responses)), areas)
-    got_fact = pipe.read_published("fact_population_hourly").drop("loaded_at")
+    got_fact = ingest.read_published("fact_population_hourly").drop("loaded_at")
     assert _same(got_fact, fact.drop("loaded_at").select(*got_fact.columns))
     mart = pop.popularity_mart(places, fact).drop("loaded_at")
-    got_mart = pipe.read_published("popularity_mart").drop("loaded_at")
+    got_mart = ingest.read_published("popularity_mart").drop("loaded_at")
     assert _same(got_mart, mart.select(*got_mart.columns))
