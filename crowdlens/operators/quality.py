@@ -23,7 +23,12 @@ COUNT_FIELDS = ["population_total", "male_count", "female_count", "age_10", "age
 
 def response_health(responses: DataFrame) -> DataFrame:
     """Fetch health per source and UTC hour, failures split by class."""
-    c = classify(responses)
+    return health_counts(classify(responses))
+
+
+def health_counts(decoded: DataFrame) -> DataFrame:
+    """Health counts from decoded responses (``source, collected_at, http_status, ok``)."""
+    c = decoded
     status = F.col("http_status")
     cls = (F.when(status.isNull(), "transport")
            .when(status.between(400, 499), "client")

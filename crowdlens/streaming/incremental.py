@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from crowdlens.functions.clock import local_clock, utc_clock, utc_date
 from crowdlens.functions.geo import is_usable
 from crowdlens.operators import popularity as pop
+from crowdlens.operators.quality import health_counts
 from crowdlens.operators import responses as R
 from crowdlens.operators import staging as S
 from crowdlens.sources import archive as A
@@ -93,23 +94,8 @@ def _utc_hour_end(collected_date: Column, collected_hour: Column) -> Column:
 
 
 def health_from_outcomes(outcomes: DataFrame) -> DataFrame:
-    """Fetch health per source and UTC hour from decoded outcomes."""
-    ok = F.col("outcome") == "ok"
-    status = F.col("http_status")
-    cls = (F.when(status.isNull(), "transport").when(status.between(400, 499), "client")
-           .when(status >= 500, "server").when(~ok, "payload").otherwise("ok"))
-    g = (outcomes.select("source", "collected_date", F.hour(utc_clock(F.col("collected_at"))).alias("collected_hour"),
-                         cls.alias("cls"))
-         .groupBy(*HEALTH_KEY)
-         .agg(F.count(F.lit(1)).alias("total"), F.count_if(F.col("cls") == "ok").alias("ok"),
-              F.count_if(F.col("cls") == "client").alias("client_errors"),
-              F.count_if(F.col("cls") == "server").alias("server_errors"),
-              F.count_if(F.col("cls") == "transport").alias("transport_errors"),
-              F.count_if(F.col("cls") == "payload").alias("payload_errors")))
-    return g.select("source", "collected_date", F.col("collected_hour").cast("int").alias("collected_hour"),
-                    "total", "ok", "client_errors", "server_errors", "transport_errors", "payload_errors",
-                    (F.col("total") - F.col("ok")).alias("failures"),
-                    ((F.col("total") - F.col("ok")) / F.col("total")).alias("failure_rate"))
+    """Fetch health per source and UTC hour from the outcome table."""
+    return health_counts(outcomes.withColumn("ok", F.col("outcome") == "ok"))
 
 
 def _local_hours(rows: DataFrame) -> DataFrame:
