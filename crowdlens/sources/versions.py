@@ -80,3 +80,52 @@ def read_current(spark: SparkSession, table_dir: str, schema=None, columns: list
     df = reader.parquet(version)
     # Partition columns come back last; restore the declared order.
     return df.select(*columns) if columns else df
+
+
+def publish_dates(df: DataFrame, table_dir: str, date_col: str) -> list[str]:
+    """Replace the given dates of a date-partitioned table, one version per date.
+
+    ``df`` holds every row of each date it contains.  It is written once into a
+    hidden staging folder, then each date's files move to
+    ``<table>/<date_col>=<d>/v=<stamp>`` and get a ``_SUCCESS`` marker, so a
+    reader switches each date in one step and a refresh rewrites only the
+    dates it touched.  Returns the new version folders.
+    """
+    spark = df.sparkSession
+    stamp = new_version_path(table_dir).rsplit("/", 1)[1][2:]
+    staging = f"{table_dir.rstrip('/')}/_staging/v={stamp}"
+    df.write.mode("errorifexists").partitionBy(date_col).parquet(staging)
+    fs, jstaging = _fs(spark, staging)
+    jvm = spark.sparkContext._jvm
+    out = []
+    for status in fs.listStatus(jstaging):
+        name = status.getPath().getName()
+        if not status.isDirectory() or not name.startswith(f"{date_col}="):
+            continue
+        target = jvm.org.apache.hadoop.fs.Path(f"{table_dir.rstrip('/')}/{name}/v={stamp}")
+        fs.mkdirs(target.getParent())
+        if not fs.rename(status.getPath(), target):
+            raise OSError(f"could not publish {target}")
+        fs.create(jvm.org.apache.hadoop.fs.Path(target, "_SUCCESS"), True).close()
+        out.append(target.toString())
+    return out
+
+
+def read_dates(spark: SparkSession, table_dir: str, date_col: str) -> DataFrame | None:
+    """The newest committed version of every date of a table written by ``publish_dates``."""
+    fs, jpath = _fs(spark, table_dir)
+    if not fs.exists(jpath):
+        return None
+    jvm = spark.sparkContext._jvm
+    paths = []
+    for status in fs.listStatus(jpath):
+        if not status.isDirectory() or not status.getPath().getName().startswith(f"{date_col}="):
+            continue
+        committed = [v.getPath() for v in fs.listStatus(status.getPath())
+                     if v.isDirectory() and v.getPath().getName().startswith("v=")
+                     and fs.exists(jvm.org.apache.hadoop.fs.Path(v.getPath(), "_SUCCESS"))]
+        if committed:
+            paths.append(max(committed, key=lambda p: p.getName()).toString())
+    if not paths:
+        return None
+    return spark.read.option("basePath", table_dir).parquet(*paths).drop("v")

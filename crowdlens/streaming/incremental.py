@@ -42,12 +42,14 @@ from crowdlens.operators import responses as R
 from crowdlens.operators import staging as S
 from crowdlens.sources import archive as A
 from crowdlens.sources.tables import SCHEMAS
-from crowdlens.sources.versions import current_version, publish
+from crowdlens.sources.versions import current_version, publish, publish_dates, read_dates
 
 KEY = R.RESPONSE_KEY
 HEALTH_KEY = ["source", "collected_date", "collected_hour"]
 HOUR_KEY = ["area_id", "base_date", "base_hour"]
 CLEAN_KEY = ["area_id", "event_time"]
+# Tables published one date at a time, so a refresh rewrites only touched dates.
+PER_DATE_TABLES = {"fact_population_hourly": "base_date"}
 CLEAN_COLUMNS = ["run_id", "collected_at", "position", "area_name", "congestion_level", "population_total",
                  "max_population", "min_population"]
 
@@ -135,6 +137,8 @@ class IncrementalIngest:
             return None
 
     def read_published(self, table: str) -> DataFrame | None:
+        if table in PER_DATE_TABLES:
+            return read_dates(self.spark, self.published(table), PER_DATE_TABLES[table])
         version = current_version(self.spark, self.published(table))
         return None if version is None else self.spark.read.parquet(version)
 
@@ -278,9 +282,16 @@ class IncrementalIngest:
         fresh = fresh.withColumn("_closed", closed).persist()
         old = self.read_published("fact_population_hourly")
         emitted_now = fresh.where("_closed").drop("_closed")
-        emitted = emitted_now if old is None else old.join(keys, HOUR_KEY, "left_anti").unionByName(emitted_now)
-        publish(emitted, self.published("fact_population_hourly"), partition_by=["base_date"],
-                rebalance_by=["base_date"])
+        fact_cols = [c for c in S.FACT_COLUMNS]
+        if old is None:
+            emitted = emitted_now.select(*fact_cols)
+        else:
+            # Only the dates that gain rows are rewritten; each keeps its other hours.
+            changed_dates = emitted_now.select("base_date").distinct()
+            kept = (old.join(changed_dates, "base_date", "left_semi")
+                    .join(keys, HOUR_KEY, "left_anti").select(*fact_cols))
+            emitted = kept.unionByName(emitted_now.select(*fact_cols))
+        publish_dates(emitted.hint("rebalance", "base_date"), self.published("fact_population_hourly"), "base_date")
         publish(fresh.where(~F.col("_closed")).drop("_closed"), self.published("fact_population_hourly_pending"))
         if self.places is not None:
             self._refresh_mart(emitted_now)
