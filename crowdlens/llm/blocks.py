@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,3 +54,20 @@ def with_fields(schema: T.StructType, **kinds: T.DataType) -> T.StructType:
 def with_columns(table: pa.Table, schema: list[str], **new: pa.Array) -> pa.Table:
     """The table's columns in the order of ``schema``, with the new ones in place of those of their name."""
     return pa.table({c: new[c] if c in new else table[c] for c in schema})
+
+
+def by_name(names: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Deal 64-bit names out to ``parts`` partitions.
+
+    Returns the distinct names, ascending, the partitions that get any, and where each one's names
+    start. A partition is a range of names, so ascending names are in the partitions' order too.
+    """
+    distinct = np.unique(names)
+    part = part_of(distinct, parts)
+    starts = np.flatnonzero(np.diff(part, prepend=-1))
+    return distinct, part[starts], np.append(starts, len(distinct))
+
+
+def part_of(names: np.ndarray, parts: int) -> np.ndarray:
+    """The partition of each 64-bit name."""
+    return ((names >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)

@@ -5,18 +5,24 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def new_folder(spark: SparkSession) -> str:
+    """A path for new files below the session's ``spark.checkpoint.dir``, which all executors share.
+
+    Where a session names no such folder, as on a single machine, a new temporary one is taken.
+    """
+    return f"{spark.conf.get('spark.checkpoint.dir', None) or tempfile.mkdtemp()}/{uuid.uuid4()}"
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """The frame, computed once, written below ``spark.checkpoint.dir`` and read back.
+    """The frame, computed once, written to a new shared folder and read back.
 
     What follows starts from the files, so a lost executor never costs more than the step it was in.
-    Where a session names no such folder, as on a single machine, a new temporary one is taken. The
-    folder's own cleaning policy removes the files.
+    The folder's own cleaning policy removes the files.
     """
     spark = df.sparkSession
-    shared = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp()
-    path = f"{shared}/{uuid.uuid4()}"
+    path = new_folder(spark)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -67,21 +67,10 @@ def _suffixes(column: pa.ChunkedArray, window: int) -> tuple[list[tuple[Texts, W
     return read, np.concatenate(names)
 
 
-def _partitioned(names: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct names in the order in which they are sent, and where each partition that has any starts.
-
-    The partition is the top of the name's range, so ascending names are in the partitions' order.
-    """
-    distinct = np.unique(names)
-    part = ((distinct >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-    starts = np.flatnonzero(np.diff(part, prepend=-1))
-    return distinct, part[starts], np.append(starts, len(distinct))
-
-
 def _name_nodes(block: str, window: int, parts: int) -> Callable[[pa.Table], pa.Table]:
     def name(table: pa.Table) -> pa.Table:
         _, names = _suffixes(table["text"], window)
-        distinct, part, starts = _partitioned(names, parts)
+        distinct, part, starts = blocks.by_name(names, parts)
         return pa.table(
             {
                 "block": pa.array(np.full(len(part), table[block][0].as_py())),
@@ -112,7 +101,7 @@ def _cut(
     def cut(table: pa.Table, seen: pa.Table) -> pa.Table:
         table = _ordered(table)
         read, nodes = _suffixes(table["text"], window)
-        distinct, part, starts = _partitioned(nodes, parts)
+        distinct, part, starts = blocks.by_name(nodes, parts)
         earlier = np.zeros(len(distinct), bool)
         bits = dict(zip(seen["part"].to_pylist(), seen["seen"].to_pylist()))
         for p, a, b in zip(part.tolist(), starts, starts[1:]):

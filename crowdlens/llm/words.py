@@ -34,8 +34,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
-_LOWER_VALUES = _VALUES[_LOWER]
+BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
+_LOWER_VALUES = BYTE_VALUES[_LOWER]
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -104,7 +104,7 @@ def words(some: Texts, lower: bool = False) -> Words:
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     up, down = powers(max(n, 1))
     sums = np.zeros(n + 1, np.uint64)
-    values = (_LOWER_VALUES if lower else _VALUES)[some.data]
+    values = (_LOWER_VALUES if lower else BYTE_VALUES)[some.data]
     values *= up[:n]
     np.cumsum(values, out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * down[starts])
