@@ -29,7 +29,7 @@ from crowdlens.llm.words import BYTE_VALUES, Texts, mix, powers, texts
 
 GRAM = 16
 #: Pieces that are sorted at a time; more only where a single anchor has them.
-_CHUNK = 16_384
+_CHUNK = 4096
 _PLACE = np.uint64((1 << 28) - 1)
 
 
@@ -239,9 +239,8 @@ def repeated_starts(
     """
     n, most = len(begins), length - GRAM
     grid = np.full((most + length, n), 0xFF, np.uint8)  # no byte of UTF-8 text
-    row = np.repeat(np.arange(n), sizes)
-    inside = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    grid[most - left[row] + inside, row] = data[begins[row] + inside]
+    for row, (begin, size, top) in enumerate(zip(begins.tolist(), sizes.tolist(), (most - left).tolist())):
+        grid[top : top + size, row] = data[begin : begin + size]
     order, common = np.arange(n), np.zeros(n, np.int32)
     found = np.zeros((most + 1, n), bool)
     base = group.astype(np.int64) * 256
