@@ -103,21 +103,25 @@ def differing_spans(old: Column, new: Column) -> Column:
     )
 
 
-def with_next(df: DataFrame, key: str, columns: list[str], names: list[str]) -> DataFrame:
-    """Add to each row these columns of the row with the next larger ``key``; after the last comes the first.
+def with_next(df: DataFrame, key: str, add: Callable[[DataFrame], DataFrame], columns: dict[str, str]) -> DataFrame:
+    """The frame with what ``add`` puts on it, and these columns of the row with the next larger ``key``.
 
-    Rows are ordered inside blocks of the key's range, each of bounded size. The last row of a block
-    looks to the first of the next block that has rows. Keys are integers, unique and not null.
+    ``columns`` maps a column to its name for the next row; after the last row comes the first. Keys
+    are integers, unique and not null. Rows are ordered inside blocks of the key's range, each of
+    bounded size, and the last row of a block looks to the first of the next block that has rows. The
+    frame is shuffled as it is, before ``add`` widens it.
     """
     low, high, n = df.agg(F.min(key), F.max(key), F.count(F.lit(1))).first()
     width = max(1, ((high - low + 1) * _BLOCK) // n) if n else 1
-    block = F.floor((F.col(key) - F.lit(low or 0)) / F.lit(width)).cast("long")
+    block = F.coalesce(F.floor((F.col(key) - F.lit(low or 0)) / F.lit(width)).cast("long"), F.lit(0).cast("long")).alias("block")
+    dealt = df.select("*", block).repartition("block")
     order = Window.partitionBy("block").orderBy(key)
-    values = F.struct(*[F.col(c).alias(n) for c, n in zip(columns, names)])
-    rows = df.withColumn("block", block).withColumn("after", F.lead(values).over(order)).withColumn("before", F.lag(key).over(order))
-    heads = rows.where("before is null").select(F.col("block").alias("next"), values.alias("head"))
-    heads = _next_blocks(df.select(block.alias("block")).distinct()).join(heads, "next").select("block", "head")
-    return rows.join(heads, "block").withColumn("after", F.coalesce("after", "head")).select(*df.columns, "after.*")
+    values = F.struct(*[F.col(c).alias(name) for c, name in columns.items()])
+    heads = add(dealt.withColumn("before", F.lag(key).over(order)).where("before is null"))
+    heads = heads.select(F.col("block").alias("next"), values.alias("head"))
+    heads = _next_blocks(df.select(block).distinct()).join(heads, "next").select("block", "head")
+    rows = add(dealt).withColumn("after", F.lead(values).over(order)).join(heads, "block")
+    return rows.withColumn("after", F.coalesce("after", "head")).select("*", "after.*").drop("block", "after", "head")
 
 
 def _next_blocks(numbers: DataFrame) -> DataFrame:
@@ -141,11 +145,15 @@ def fingerprint_edits(spark: SparkSession, root: str) -> DataFrame:
     document by id. A null text counts as empty.
     """
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = docs.withColumn("fingerprint", fingerprint(F.col("text")))
     n = F.length("text")
     half = F.floor(n / 2).cast("int")
     edited = F.concat(F.col("text").substr(F.lit(1), n - half), F.col("next_text").substr(F.lit(1), half))
-    pairs = with_next(docs, "doc_id", ["text", "fingerprint"], ["next_text", "next_fingerprint"])
+    pairs = with_next(
+        docs,
+        "doc_id",
+        lambda df: df.withColumn("fingerprint", fingerprint(F.col("text"))),
+        {"text": "next_text", "fingerprint": "next_fingerprint"},
+    )
     return (
         pairs.select("doc_id", n.cast("long").alias("n_chars"), edited.alias("edited"), "fingerprint", "next_fingerprint")
         .withColumn("edited_fingerprint", fingerprint(F.col("edited")))
