@@ -14,9 +14,27 @@ from pyspark.sql import functions as F
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
+_END = "~end"
+
+
+def _framed(text: Column) -> Column:
+    """The text as the first element of an array whose second is an end mark.
+
+    Spark's parser stops after the first value; the mark shows whether it read all of the text.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+
+
+def is_valid(text: Column) -> Column:
+    """True when the whole text is one JSON value; False otherwise, also for NULL."""
+    framed = _framed(text)
+    whole = (F.try_variant_get(framed, "$[1]", "string") == _END) & F.try_variant_get(framed, "$[2]", "string").isNull()
+    return F.coalesce(whole, F.lit(False))
+
+
 def parse(text: Column) -> Column:
-    """Parse JSON text into a variant; NULL when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """Parse JSON text into a variant; NULL when the text is not one valid JSON value."""
+    return F.when(is_valid(text), F.try_variant_get(_framed(text), "$[0]", "variant"))
 
 
 def field(v: Column, path: str) -> Column:

@@ -83,16 +83,17 @@ def nearby_population(places: DataFrame, facts: DataFrame, radius_m: float = 500
     Facts are first summed per point and hour (a map-side-combined aggregate),
     so the join back to the place links sees one row per point-hour however many
     sources, reloads or polls landed there.  The join key also carries the hour
-    of day (each link is listed once per hour): a point within reach of very
+    modulo 24 (each link is listed once for each): a point within reach of very
     many places then spreads its fan-out over 24 keys instead of one task.
     """
     usable = facts.where(is_usable(F.col("geom")))
     fact_hours = (usable.groupBy(F.col("geom.lng").alias("fact_lng"), F.col("geom.lat").alias("fact_lat"),
                                  "base_date", F.col("base_hour").cast("bigint").alias("base_hour"))
-                  .agg(F.sum(effective_population()).alias("population")))
+                  .agg(F.sum(effective_population()).alias("population"))
+                  .withColumn("spread", F.pmod("base_hour", F.lit(24)).cast("int")))
     links = (place_fact_links(places, usable, radius_m)
-             .withColumn("base_hour", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(23).cast("bigint")))))
-    return (fact_hours.join(links, ["fact_lng", "fact_lat", "base_hour"], "inner")
+             .withColumn("spread", F.explode(F.sequence(F.lit(0), F.lit(23)))))
+    return (fact_hours.join(links, ["fact_lng", "fact_lat", "spread"], "inner")
             .groupBy("place_id", "place_name", "base_date", "base_hour")
             .agg(F.sum(F.col("copies") * F.col("population")).alias("population_500m")))
 

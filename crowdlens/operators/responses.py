@@ -52,7 +52,7 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 
 
 def parses(body: Column) -> Column:
-    return F.coalesce(J.parse(body).isNotNull(), F.lit(False))
+    return J.is_valid(body)
 
 
 def is_object_text(body: Column) -> Column:
@@ -93,7 +93,10 @@ def classify(responses: DataFrame) -> DataFrame:
     The outcome is computed before the dedupe (copies are identical rows, so
     it is the same either way): jobs that only count outcomes then shuffle
     keys and flags, and the response bodies never leave the scan.
+
+    Objects with repeated keys are valid JSON; the session is set to read them so.
     """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     ok = success()
     flagged = responses.select("run_id", "source", "name", "collected_at", "http_status", "body",
                                ok.alias("ok"), F.when(~ok, error_text()).alias("error"))

@@ -85,8 +85,11 @@ def conformed_facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_coordinates(spark: SparkSession, root: str,
-                      bbox: tuple[float, float, float, float] | None = None) -> DataFrame:
-    return Q.check_coordinates(read_table(spark, root, "dim_place"), read_table(spark, root, "dim_area"), bbox)
+                      bbox: tuple[float, float, float, float] | None = None, lake: str | None = None) -> DataFrame:
+    """Flag every place and area, and put the rows with an issue into the quarantine table."""
+    checked = Q.check_coordinates(read_table(spark, root, "dim_place"), read_table(spark, root, "dim_area"), bbox)
+    publish(checked.where("issue <> 'ok'"), f"{lake_root(spark, lake)}/coordinate_quarantine")
+    return checked
 
 
 def flag_abnormal_population(spark: SparkSession, root: str, ratio: float = 3.0) -> DataFrame:

@@ -3,72 +3,95 @@ streaming ingest until it has caught up, then reads the table it owns."""
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdlens.operators import popularity as pop
-from crowdlens.session import lake_root, stream_checkpoint
+from crowdlens.operators.quality import response_health
+from crowdlens.session import lake_root
 from crowdlens.sources.tables import read_table, table_path
 from crowdlens.streaming.incremental import IncrementalIngest, run, stream_root
 
 
-def caught_up(spark: SparkSession, root: str, lake: str | None = None, delay_minutes: int = 30,
+def caught_up(spark: SparkSession, root: str, job: str, lake: str | None = None, delay_minutes: int = 30,
               max_files_per_trigger: int | None = None) -> IncrementalIngest:
-    """Run the stream over ``root``'s responses until caught up, close all hours
-    and replay late rows.  A second call resumes from the checkpoint."""
-    lake = lake_root(spark, lake)
+    """Run the stream over ``root``'s responses until caught up, replay late rows and close all hours.
+
+    Each job keeps its tables and its checkpoint together in a folder of its own,
+    so jobs over the same responses never share files.  With a ``lake`` the
+    folder is the job's lasting one there, and a second call resumes from its
+    checkpoint; without one, each call starts afresh in a new folder.
+    """
     landing = table_path(root, "responses")
-    out = stream_root(lake, landing)
-    # The checkpoint belongs to this output location: a new lake starts afresh.
-    checkpoint = stream_checkpoint(spark, lake, "ingest_" + hashlib.sha1(out.encode("utf-8")).hexdigest()[:16])
-    ingest, query = run(spark, landing, out, checkpoint, read_table(spark, root, "dim_place"),
+    base = f"{lake.rstrip('/')}/{job}" if lake else f"{lake_root(spark)}/{job}/{uuid.uuid4().hex}"
+    out = stream_root(base, landing)
+    ingest, query = run(spark, landing, out, f"{out}/_checkpoint", read_table(spark, root, "dim_place"),
                         read_table(spark, root, "dim_area"), delay_minutes,
                         max_files_per_trigger=max_files_per_trigger)
     query.awaitTermination()
-    ingest.finish()
     ingest.replay_late_rows()
+    ingest.finish()
     return ingest
 
 
+def _or_empty(spark: SparkSession, rows: DataFrame | None, schema: str) -> DataFrame:
+    """The table's rows in the schema's order; none while the stream has written none."""
+    empty = spark.createDataFrame([], schema)
+    return empty if rows is None else rows.select(*empty.columns)
+
+
 def ingest_stream(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """One row per distinct landed response with its outcome and error text."""
-    ingest = caught_up(spark, root, lake)
-    return ingest.read_batches("outcomes").select("run_id", "source", "name", "collected_at", "outcome", "error")
+    ingest = caught_up(spark, root, "ingest_stream", lake)
+    return _or_empty(spark, ingest.read_batches("outcomes"),
+                     "run_id string, source string, name string, collected_at timestamp, outcome string, error string")
 
 
 def response_health_stream(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
-    ingest = caught_up(spark, root, lake)
-    return ingest.read_published("response_health")
+    """Fetch health per source and hour, as the stream published it."""
+    ingest = caught_up(spark, root, "response_health_stream", lake)
+    health = ingest.read_published("response_health")
+    return response_health(read_table(spark, root, "responses").limit(0)) if health is None else health
 
 
 def clean_population_stream(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
-    ingest = caught_up(spark, root, lake)
-    return ingest.read_published("clean_population").select(
-        "area_id", "event_time", "run_id", "collected_at", "position", "area_name", "congestion_level",
-        "population_total", "max_population", "min_population")
+    """The cleaned population rows, one per area and observation time."""
+    ingest = caught_up(spark, root, "clean_population_stream", lake)
+    return _or_empty(spark, ingest.read_published("clean_population"),
+                     "area_id string, event_time timestamp, run_id string, collected_at timestamp, position int, "
+                     "area_name string, congestion_level string, population_total bigint, max_population bigint, "
+                     "min_population bigint")
+
+
+_HOURLY = ("area_id string, base_date date, base_hour bigint, base_time timestamp, area_name string, source string, "
+           "population_total bigint, max_population bigint, geom struct<lng:double,lat:double>, loaded_at timestamp")
 
 
 def hourly_population_stream(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
-    ingest = caught_up(spark, root, lake)
-    return ingest.read_published("fact_population_hourly").select(
-        "area_id", "base_date", "base_hour", "base_time", "area_name", "source", "population_total",
-        "max_population", "geom", "loaded_at")
+    """The hourly population fact, as the stream published it."""
+    ingest = caught_up(spark, root, "hourly_population_stream", lake)
+    return _or_empty(spark, ingest.read_published("fact_population_hourly"), _HOURLY)
 
 
 def mart_refresh_stream(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
-    ingest = caught_up(spark, root, lake)
-    return ingest.read_published("popularity_mart").select(*pop.MART_COLUMNS)
+    """The popularity mart, as the stream published it."""
+    ingest = caught_up(spark, root, "mart_refresh_stream", lake)
+    mart = ingest.read_published("popularity_mart")
+    if mart is None:  # no hour reached any place
+        facts = read_table(spark, root, "fact_population_hourly").limit(0)
+        mart = pop.popularity_mart(read_table(spark, root, "dim_place").limit(0), facts)
+    return mart.select(*pop.MART_COLUMNS)
 
 
 def late_row_replay(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Hourly fact rows re-emitted for hours that received rows behind the watermark."""
-    ingest = caught_up(spark, root, lake)
+    ingest = caught_up(spark, root, "late_row_replay", lake)
     late = ingest.read_batches("late_population")
     fact = ingest.read_published("fact_population_hourly")
-    if late is None:
-        return fact.limit(0)
+    if late is None or fact is None:
+        return spark.createDataFrame([], _HOURLY) if fact is None else fact.limit(0)
     local = F.from_utc_timestamp(F.coalesce(F.col("observed_at"), F.col("collected_at")), "+09:00")
     hours = late.select("area_id", F.to_date(local).alias("base_date"),
                         F.hour(local).cast("bigint").alias("base_hour")).distinct()

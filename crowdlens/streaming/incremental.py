@@ -106,6 +106,15 @@ def _local_hours(rows: DataFrame) -> DataFrame:
                        F.hour(local).cast("bigint").alias("base_hour")).distinct()
 
 
+def _mark_closed(fresh: DataFrame, closed: Column, old: DataFrame | None, key: list[str]) -> DataFrame:
+    """Add ``_closed``: the hour has ended, or was published before and so stays published."""
+    if old is None:
+        return fresh.withColumn("_closed", closed)
+    before = old.select(*key, F.lit(True).alias("_before")).distinct()
+    return (fresh.join(before, key, "left")
+            .withColumn("_closed", closed | F.coalesce(F.col("_before"), F.lit(False))).drop("_before"))
+
+
 class IncrementalIngest:
     """The tables one streaming ingest maintains below ``root``."""
 
@@ -140,7 +149,13 @@ class IncrementalIngest:
         if table in PER_DATE_TABLES:
             return read_dates(self.spark, self.published(table), PER_DATE_TABLES[table])
         version = current_version(self.spark, self.published(table))
-        return None if version is None else self.spark.read.parquet(version)
+        if version is None:
+            return None
+        try:
+            return self.spark.read.parquet(version)
+        except AnalysisException:
+            # A partitioned table without rows has no files to take a schema from.
+            return None
 
     def _write_batch(self, df: DataFrame, table: str, batch_id: int, partition_by: str | None = None) -> None:
         """Write one batch's rows, replacing an earlier attempt of the same batch.
@@ -231,8 +246,8 @@ class IncrementalIngest:
                  .join(keys, HEALTH_KEY, "left_semi"))
         closed = F.lit(True) if close_all or watermark is None else \
             _utc_hour_end(F.col("collected_date"), F.col("collected_hour")) <= F.lit(watermark)
-        fresh = fresh.withColumn("_closed", closed).persist()
         old = self.read_published("response_health")
+        fresh = _mark_closed(fresh, closed, old, HEALTH_KEY).persist()
         emitted = fresh.where("_closed").drop("_closed")
         if old is not None:
             emitted = old.join(keys, HEALTH_KEY, "left_anti").unionByName(emitted)
@@ -279,8 +294,8 @@ class IncrementalIngest:
         fresh = S.hourly_population(relevant, self.areas)
         closed = F.lit(True) if close_all or watermark is None else \
             _local_hour_end(F.col("base_date"), F.col("base_hour")) <= F.lit(watermark)
-        fresh = fresh.withColumn("_closed", closed).persist()
         old = self.read_published("fact_population_hourly")
+        fresh = _mark_closed(fresh, closed, old, HOUR_KEY).persist()
         emitted_now = fresh.where("_closed").drop("_closed")
         fact_cols = [c for c in S.FACT_COLUMNS]
         if old is None:
