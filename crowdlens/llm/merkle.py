@@ -13,6 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crowdlens.llm.blocks import unused
+
 SPAN = 32
 SECTION = 8
 #: Leaves that a fingerprint carries for likeness: those with the smallest hashes.
@@ -113,15 +115,16 @@ def with_next(df: DataFrame, key: str, add: Callable[[DataFrame], DataFrame], co
     """
     low, high, n = df.agg(F.min(key), F.max(key), F.count(F.lit(1))).first()
     width = max(1, ((high - low + 1) * _BLOCK) // n) if n else 1
-    block = F.coalesce(F.floor((F.col(key) - F.lit(low or 0)) / F.lit(width)).cast("long"), F.lit(0).cast("long")).alias("block")
-    dealt = df.select("*", block).repartition("block")
-    order = Window.partitionBy("block").orderBy(key)
+    own, before, after, head = (unused(df, name) for name in ("block", "before", "after", "head"))
+    block = F.coalesce(F.floor((F.col(key) - F.lit(low or 0)) / F.lit(width)).cast("long"), F.lit(0).cast("long"))
+    dealt = df.select("*", block.alias(own)).repartition(own)
+    order = Window.partitionBy(own).orderBy(key)
     values = F.struct(*[F.col(c).alias(name) for c, name in columns.items()])
-    heads = add(dealt.withColumn("before", F.lag(key).over(order)).where("before is null"))
-    heads = heads.select(F.col("block").alias("next"), values.alias("head"))
-    heads = _next_blocks(df.select(block).distinct()).join(heads, "next").select("block", "head")
-    rows = add(dealt).withColumn("after", F.lead(values).over(order)).join(heads, "block")
-    return rows.withColumn("after", F.coalesce("after", "head")).select("*", "after.*").drop("block", "after", "head")
+    heads = add(dealt.withColumn(before, F.lag(key).over(order)).where(F.col(before).isNull()))
+    heads = heads.select(F.col(own).alias("next"), values.alias(head))
+    heads = _next_blocks(df.select(block.alias("block")).distinct()).join(heads, "next").select(F.col("block").alias(own), head)
+    rows = add(dealt).withColumn(after, F.lead(values).over(order)).join(heads, own)
+    return rows.withColumn(after, F.coalesce(after, head)).select("*", f"{after}.*").drop(own, after, head)
 
 
 def _next_blocks(numbers: DataFrame) -> DataFrame:

@@ -45,6 +45,7 @@ def write_archive(pages: DataFrame, folder: str, captured: Column) -> Archive:
     largest id are all responses. All smaller payloads are responses. A missing address is left out
     of its record, and line breaks inside an address are percent-encoded.
     """
+    pages = pages.select("page_id", "url", "html", captured.alias("captured"))
     size, digest = _payload(F.coalesce("html", F.lit("")))
     shared = pages.select("page_id", size.alias("size"), digest.alias("digest")).where(F.col("size") >= SMALLEST_SHARED)
     stored_once = shared.groupBy("digest").agg(F.max("page_id").alias("of"), F.count("*").alias("n")).where("n > 1")
@@ -58,7 +59,7 @@ def write_archive(pages: DataFrame, folder: str, captured: Column) -> Archive:
         "\r\n",
         F.concat(F.lit("WARC-Type: "), F.when(F.col("of").isNull(), "response").otherwise("revisit")),
         F.concat(F.lit("WARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">")),
-        F.concat(F.lit("WARC-Date: "), F.date_format(captured, "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        F.concat(F.lit("WARC-Date: "), F.date_format("captured", "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         F.concat(F.lit("WARC-Target-URI: "), url),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), digest),
         F.concat(F.lit("WARC-Refers-To: <urn:page:"), F.col("of"), F.lit(">")),
