@@ -214,16 +214,53 @@ def hourly_population(staged: DataFrame, areas: DataFrame,
 DEFAULT_PRIORITY = ("seoul_citydata_ppltn", "telco_grid", "sensor_counter")
 
 
+def source_rank(priority: list[str] | tuple[str, ...] = DEFAULT_PRIORITY) -> Column:
+    """Position of a row's source in the priority list; unlisted sources share the place after it."""
+    pos = F.array_position(F.array(*[F.lit(p) for p in priority]), F.col("source"))
+    return F.when(pos > 0, pos).otherwise(F.lit(len(priority) + 1))
+
+
 def conform_sources(deduped: DataFrame, priority: list[str] | tuple[str, ...] | None = DEFAULT_PRIORITY) -> DataFrame:
     """Keep one source per area and hour by priority; unlisted sources rank after
     listed ones, by label.  An empty priority list keeps every row."""
     if priority is not None and len(priority) == 0:
         return deduped
-    prio = list(priority or DEFAULT_PRIORITY)
-    pos = F.array_position(F.array(*[F.lit(p) for p in prio]), F.col("source"))
-    rank = F.when(pos > 0, pos).otherwise(F.lit(len(prio) + 1))
+    rank = source_rank(priority or DEFAULT_PRIORITY)
     key = ["area_id", "base_date", "base_hour"]
     rest = [c for c in deduped.columns if c not in key]
     picked = (deduped.groupBy(*key)
               .agg(F.min_by(F.struct(*rest), F.struct(rank.alias("rank"), F.col("source"))).alias("r")))
     return picked.select(*[F.col(c) if c in key else F.col(f"r.{c}").alias(c) for c in deduped.columns])
+
+
+def calibrate_sources(deduped: DataFrame, priority: list[str] | tuple[str, ...] = DEFAULT_PRIORITY) -> DataFrame:
+    """Hourly population per area from its main feed, with gaps filled from other feeds at its level.
+
+    An area's main feed is its best-ranked one.  Another feed's factor is the
+    ratio of the two sums over the hours that both have; without such hours, or
+    with a sum of 0, the feed isn't used.  The feeds of one hour travel as one
+    row, so only sums per area and feed are joined back.
+    """
+    value = F.coalesce("population_total", "max_population")
+    hours = (deduped.select("area_id", "base_date", "base_hour", source_rank(priority).alias("rank"), "source", value.alias("value"))
+             .where("value is not null")
+             .groupBy("area_id", "base_date", "base_hour")
+             .agg(F.array_sort(F.collect_list(F.struct("rank", "source", "value"))).alias("feeds")))
+    first = F.get("feeds", F.lit(0))
+    main = hours.groupBy("area_id").agg(F.min(F.struct(first["rank"].alias("rank"), first["source"].alias("source"))).alias("m"))
+    hours = hours.join(main.select("area_id", F.col("m.source").alias("main")), "area_id")
+    first_is_main = first["source"] == F.col("main")
+    sums = (hours.where(first_is_main)
+            .select("area_id", "main", first["value"].alias("level"), F.explode("feeds").alias("feed"))
+            .groupBy("area_id", "main", F.col("feed.source").alias("source"))
+            .agg(F.sum("level").alias("level"), F.sum("feed.value").alias("own")))
+    factor = (F.when(F.col("source") == F.col("main"), 1.0)
+              .when((F.col("level") != 0) & (F.col("own") != 0), F.col("level") / F.col("own")))
+    factors = (sums.select("area_id", "source", factor.alias("factor")).where("factor is not null")
+               .groupBy("area_id").agg(F.map_from_entries(F.collect_list(F.struct("source", "factor"))).alias("factors")))
+    chosen = F.get(F.filter("feeds", lambda f: F.map_contains_key("factors", f["source"])), F.lit(0))
+    return (hours.join(factors, "area_id")
+            .select("area_id", "base_date", "base_hour", "main", "factors", chosen.alias("c")).where("c is not null")
+            .select("area_id", "base_date", "base_hour", "c.source", F.element_at("factors", F.col("c.source")).alias("factor"), "c.value", "main")
+            .select("area_id", "base_date", "base_hour", "source", "factor", (F.col("value") * F.col("factor")).alias("population"),
+                    (F.col("source") != F.col("main")).alias("filled")))

@@ -84,6 +84,11 @@ def conformed_facts(spark: SparkSession, root: str) -> DataFrame:
     return S.conform_sources(Q.deduplicate_facts(read_table(spark, root, "fact_population_hourly")))
 
 
+def calibrate_population_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly population per area with the main feed's gaps filled from scaled carrier and sensor feeds."""
+    return S.calibrate_sources(Q.deduplicate_facts(read_table(spark, root, "fact_population_hourly")))
+
+
 def check_coordinates(spark: SparkSession, root: str,
                       bbox: tuple[float, float, float, float] | None = None, lake: str | None = None) -> DataFrame:
     """Flag every place and area, and put the rows with an issue into the quarantine table."""
