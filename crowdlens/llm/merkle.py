@@ -109,7 +109,7 @@ def with_next(df: DataFrame, key: str, add: Callable[[DataFrame], DataFrame], co
     """The frame with what ``add`` puts on it, and these columns of the row with the next larger ``key``.
 
     ``columns`` maps a column to its name for the next row; after the last row comes the first. Keys
-    are integers, unique and not null. Rows are ordered inside blocks of the key's range, each of
+    are unique integers; rows without a key come before all others, in any order. Rows are ordered inside blocks of the key's range, each of
     bounded size, and the last row of a block looks to the first of the next block that has rows. The
     frame is shuffled as it is, before ``add`` widens it.
     """
@@ -120,7 +120,7 @@ def with_next(df: DataFrame, key: str, add: Callable[[DataFrame], DataFrame], co
     dealt = df.select("*", block.alias(own)).repartition(own)
     order = Window.partitionBy(own).orderBy(key)
     values = F.struct(*[F.col(c).alias(name) for c, name in columns.items()])
-    heads = add(dealt.withColumn(before, F.lag(key).over(order)).where(F.col(before).isNull()))
+    heads = add(dealt.withColumn(before, F.lag(F.lit(1)).over(order)).where(F.col(before).isNull()))
     heads = heads.select(F.col(own).alias("next"), values.alias(head))
     heads = _next_blocks(df.select(block.alias("block")).distinct()).join(heads, "next").select(F.col("block").alias(own), head)
     rows = add(dealt).withColumn(after, F.lead(values).over(order)).join(heads, own)

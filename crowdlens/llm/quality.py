@@ -133,7 +133,8 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
     lower rank gives a larger quotient. Ranks with under half of the positives are too noisy to use.
     """
     model = _fit(positive[::2], unlabelled[::2], None, steps=600)
-    high, all_ = np.sort(model.logits(positive[1::2])), np.sort(model.logits(unlabelled[1::2]))
+    other_half = lambda x: x[1::2] if len(x) > 1 else x
+    high, all_ = np.sort(model.logits(other_half(positive))), np.sort(model.logits(other_half(unlabelled)))
     ranks = np.quantile(high, np.linspace(0.005, 0.5, 100))
     above = lambda x: 1 - np.searchsorted(x, ranks) / len(x)
     return float(np.clip((above(all_) / above(high)).min(), 0.05, 0.98))
@@ -143,8 +144,8 @@ def fit_quality(docs: DataFrame, good_ids: DataFrame, candidates: Column, sample
     """Fit the model on documents whose ``doc_id`` is in ``good_ids`` and on unlabelled ones.
 
     Both samples are the documents with the smallest hashes of their ids, ``sample`` of each at
-    most; ``candidates`` says which documents may serve as unlabelled text. Without any good text
-    there is nothing to learn, which is an error.
+    most; ``candidates`` says which documents may serve as unlabelled text. Without good texts, or
+    without unlabelled ones, there is nothing to learn: every text then scores 1, so none is rejected.
     """
     pick = lambda ids, kind: ids.select("doc_id", F.lit(kind).alias("good")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     good = pick(good_ids.where("doc_id is not null").distinct(), True)
@@ -161,7 +162,8 @@ def fit_quality(docs: DataFrame, good_ids: DataFrame, candidates: Column, sample
     features = np.array([np.frombuffer(x, np.float32) for x in rows["features"].to_pylist()])
     is_good = np.array(rows["good"].to_pylist(), bool)
     if not is_good.any() or is_good.all():
-        raise ValueError("the model needs good texts and unlabelled texts")
+        width = text_features(next(texts(pa.array([""])))).shape[1]
+        return Model(np.zeros(width), np.ones(width), [np.zeros((width, 1)), np.zeros(1), np.zeros(1), np.array(np.inf)])
     positive, unlabelled = features[is_good], features[~is_good]
     return _fit(positive, unlabelled, estimate_prior(positive, unlabelled))
 

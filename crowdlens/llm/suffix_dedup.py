@@ -272,7 +272,7 @@ def repeated_starts(
 def _remove(length: int, names: list[str]) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def remove(table: pa.Table, repeats: pa.Table) -> pa.Table:
         ids, _ = _joined(repeats["ids"], np.uint64)
-        starts = _joined(repeats["starts"], np.uint8)[0].reshape(len(ids), -1)
+        starts = _joined(repeats["starts"], np.uint8)[0].reshape(len(ids), (length - GRAM + 8) // 8)
         order = np.argsort(ids, kind="stable")
         ids, starts = ids[order], starts[order]
         kept, counts = [], []

@@ -229,3 +229,22 @@ def test_digest_of_kept_words(spark):
     df = spark.createDataFrame([(1, "a  b\nc")], "doc_id long, text string")
     row = substring_dedup.drop_repeats(df, join_words=True).select(F.sha2("text", 256).alias("d")).first()
     assert row.d == hashlib.sha256(b"a b c").hexdigest()
+
+
+def test_rows_without_ids_and_texts_without_repeats(spark):
+    pick = random.Random(3)
+    long = ["".join(pick.choices("abcdefgh ", k=2000)) for _ in range(3)]
+    rows = [(None, "a"), (None, None), (7, long[0]), (8, long[1]), (900_000, long[2])]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = suffix_dedup.remove_repeats(df)
+    assert sorted(r.n_removed for r in kept.collect()) == [0] * 5
+    following = merkle.with_next(df, "doc_id", lambda d: d, {"doc_id": "next"}).collect()
+    assert len(following) == 5 and {r.doc_id: r.next for r in following if r.doc_id}[7] == 8
+
+
+def test_without_good_or_unlabelled_texts_nothing_is_rejected(spark, docs):
+    for rows, good in ((docs, docs.limit(0)), (docs.limit(0), docs.limit(0)), (docs, docs)):
+        model = quality.fit_quality(rows, good, F.lit(False))
+        assert {r.quality for r in quality.score_quality(docs, model).collect()} == {1.0}
+    few = quality.fit_quality(docs, docs.where("doc_id = 15"), F.lit(True))
+    assert all(0 <= r.quality <= 1 for r in quality.score_quality(docs, few).collect())
