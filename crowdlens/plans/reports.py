@@ -12,6 +12,7 @@ from crowdlens.operators import reports as B
 from crowdlens.operators import spatial as G
 from crowdlens.plans.mart import mart_frame
 from crowdlens.plans.staging import conformed_facts
+from crowdlens.session import cut_lineage, lake_root
 from crowdlens.sources.tables import read_table
 
 # Default grid origin: Seoul City Hall.
@@ -96,7 +97,8 @@ def seasonal_mean_forecast(spark: SparkSession, root: str, cutoff: _dt.date | No
 def forecast_error_seasonal(spark: SparkSession, root: str, cutoff: _dt.date | None = None,
                             horizon_days: int = 7) -> DataFrame:
     cutoff = cutoff or default_cutoff(spark, root, horizon_days)
-    mart = mart_frame(spark, root)
+    # Means, actual values and errors all read the mart, so it is computed once.
+    mart = cut_lineage(spark, mart_frame(spark, root), f"{lake_root(spark)}/reports/forecast_mart")
     return B.forecast_errors(mart, B.seasonal_mean_forecast(mart, cutoff, horizon_days), cutoff, horizon_days)
 
 

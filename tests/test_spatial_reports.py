@@ -135,3 +135,15 @@ def test_coordinates_with_bbox(spark):
     got = {r.row_id: r.issue for r in Q.check_coordinates(places, areas, (37.0, 126.5, 38.0, 127.5)).collect()}
     assert got == {"p1": "ok", "p2": "swapped", "p3": "out_of_range", "p4": "null", "p5": "nan",
                    "p6": "outside_bbox", "a1": "ok"}
+
+
+def test_zones_of_any_size_take_few_cells(spark):
+    ring = lambda w, s, e, n: [(w, s), (e, s), (e, n), (w, n)]
+    boxes = {"world": ring(-180.0, -90.0, 180.0, 90.0), "country": ring(124.0, 33.0, 132.0, 39.0),
+             "block": ring(126.999, 37.499, 127.001, 37.501)}
+    zones = spark.createDataFrame([(z, "district", r) for z, r in boxes.items()],
+                                  "zone_id string, kind string, ring array<struct<lng double, lat double>>")
+    assert all(r["count"] <= 4 for r in G.zone_cells(zones).groupBy("zone_id").count().collect())
+    points = spark.createDataFrame([(127.0, 37.5), (126.0, 34.0), (-70.0, -30.0)], "lng double, lat double")
+    got = {(r["lng"], r["zone_id"]) for r in G.points_in_zones(points, zones).collect()}
+    assert got == {(127.0, "world"), (127.0, "country"), (127.0, "block"), (126.0, "world"), (126.0, "country"), (-70.0, "world")}
