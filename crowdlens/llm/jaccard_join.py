@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crowdlens.llm.blocks import unused
 from crowdlens.llm.components import connected
 from crowdlens.llm.storage import stored
 from crowdlens.llm.words import mix, shingle_sets, texts
@@ -235,6 +236,15 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest ``doc_id``; all columns stay."""
-    first = link_documents(docs, size, percent).where("component_id = doc_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """One row of each group of near copies, the one with the smallest ``doc_id``; all columns stay.
+
+    Every row counts on its own, also those without an id or with the id of another. Of a group's
+    rows, one without an id stays only where none has any.
+    """
+    row = unused(docs, "row")
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()))
+    groups = link_documents(rows.select(F.col(row).alias("doc_id"), "text"), size, percent)
+    ids = rows.select(F.col(row).alias("row"), F.col("doc_id").alias("id"))
+    order = F.struct(F.col("id").isNull(), "id", "row")
+    first = groups.join(ids, groups.doc_id == ids.row).groupBy("component_id").agg(F.min_by("row", order).alias(row))
+    return rows.join(first.select(row), row, "left_semi").drop(row)

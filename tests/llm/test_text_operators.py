@@ -97,6 +97,14 @@ def test_components_follow_from_all_pairs(docs, texts):
     assert len(set(root.values())) < len(root) - 5
 
 
+def test_one_row_of_each_group_stays_with_or_without_ids(spark):
+    a, b, c, d = (" ".join(f"{x}{k}" for k in range(60)) for x in "abcd")
+    rows = [(None, a), (None, a), (None, b), (5, b + " end"), (7, c), (7, c), (7, d), (None, None), (9, "")]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = Counter((r.doc_id, r.text) for r in jaccard_join.keep_one_of_each(df).collect())
+    assert got == Counter([(None, a), (5, b + " end"), (7, c), (7, d), (None, None), (9, "")])
+
+
 def test_tree_join_connects_like_all_pairs():
     pick = np.random.default_rng(3)
     base = [np.unique(pick.integers(0, 5000, n)).astype(np.uint64) for n in (30, 80, 300)]
