@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crowdlens.llm.blocks import unused
+from crowdlens.llm.blocks import by_id, unused
 
 SPAN = 32
 SECTION = 8
@@ -108,23 +108,22 @@ def differing_spans(old: Column, new: Column) -> Column:
 def with_next(df: DataFrame, key: str, add: Callable[[DataFrame], DataFrame], columns: dict[str, str]) -> DataFrame:
     """The frame with what ``add`` puts on it, and these columns of the row with the next larger ``key``.
 
-    ``columns`` maps a column to its name for the next row; after the last row comes the first. Keys
-    are unique integers; rows without a key come before all others, in any order. Rows are ordered inside blocks of the key's range, each of
-    bounded size, and the last row of a block looks to the first of the next block that has rows. The
-    frame is shuffled as it is, before ``add`` widens it.
+    ``columns`` maps a column to its name for the next row; after the last row comes the first. Rows
+    without a key come after all others, and rows with equal keys beside each other, in any order. Rows
+    are ordered inside blocks of neighbouring keys, each of bounded size, and the last row of a block
+    looks to the first of the next block that has rows. The frame is shuffled as it is, before ``add``
+    widens it.
     """
-    low, high, n = df.agg(F.min(key), F.max(key), F.count(F.lit(1))).first()
-    width = max(1, ((high - low + 1) * _BLOCK) // n) if n else 1
-    own, before, after, head = (unused(df, name) for name in ("block", "before", "after", "head"))
-    block = F.coalesce(F.floor((F.col(key) - F.lit(low or 0)) / F.lit(width)).cast("long"), F.lit(0).cast("long"))
-    dealt = df.select("*", block.alias(own)).repartition(own)
-    order = Window.partitionBy(own).orderBy(key)
+    cut = by_id(df, key, _BLOCK)
+    own, before, after, head = cut.block, *(unused(df, name) for name in ("before", "after", "head"))
+    dealt = cut.frame.repartition(own)
+    order = Window.partitionBy(own).orderBy(*[F.col(c).asc_nulls_last() for c in cut.order])
     values = F.struct(*[F.col(c).alias(name) for c, name in columns.items()])
     heads = add(dealt.withColumn(before, F.lag(F.lit(1)).over(order)).where(F.col(before).isNull()))
     heads = heads.select(F.col(own).alias("next"), values.alias(head))
-    heads = _next_blocks(df.select(block.alias("block")).distinct()).join(heads, "next").select(F.col("block").alias(own), head)
+    heads = _next_blocks(cut.frame.select(F.col(own).alias("block")).distinct()).join(heads, "next").select(F.col("block").alias(own), head)
     rows = add(dealt).withColumn(after, F.lead(values).over(order)).join(heads, own)
-    return rows.withColumn(after, F.coalesce(after, head)).select("*", f"{after}.*").drop(own, after, head)
+    return rows.withColumn(after, F.coalesce(after, head)).select("*", f"{after}.*").drop(own, after, head, *cut.order[1:])
 
 
 def _next_blocks(numbers: DataFrame) -> DataFrame:

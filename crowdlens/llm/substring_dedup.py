@@ -39,11 +39,10 @@ def drop_repeats(docs: DataFrame, window: int = 13, join_words: bool = False) ->
     an id come after all others; rows that share an id do not count as earlier than each other.
     """
     cut = blocks.by_id(docs, "doc_id")
-    block = blocks.unused(docs, "block")
-    dealt = docs.withColumn(block, cut.number)
+    dealt, block = cut.frame, cut.block
     parts = max(16, cut.rows // 1024)
     nodes = dealt.groupBy(block).applyInArrow(_name_nodes(block, window, parts), "block long, part long, nodes binary")
-    seen = nodes.groupBy("part").applyInArrow(_seen_before, "block long, part long, seen binary")
+    seen = nodes.groupBy("part").applyInArrow(_seen_before(cut.ages()), "block long, part long, seen binary")
     schema = blocks.with_fields(docs.schema, n_words=T.LongType(), n_removed=T.LongType())
     return (
         dealt.groupBy(block)
@@ -82,17 +81,22 @@ def _name_nodes(block: str, window: int, parts: int) -> Callable[[pa.Table], pa.
     return name
 
 
-def _seen_before(table: pa.Table) -> pa.Table:
-    """For each block's nodes in this partition, a bit each: whether an earlier block reaches it."""
-    table = table.sort_by("block")
-    nodes = [np.frombuffer(x, np.uint64) for x in table["nodes"].to_pylist()]
-    names = np.concatenate(nodes)
-    order = np.argsort(names, kind="stable")
-    seen = np.zeros(len(names), bool)
-    seen[order[1:]] = names[order[1:]] == names[order[:-1]]
-    ends = np.cumsum([len(x) for x in nodes])
-    bits = [np.packbits(seen[e - len(x) : e]).tobytes() for x, e in zip(nodes, ends)]
-    return pa.table({"block": table["block"], "part": table["part"], "seen": pa.array(bits, pa.binary())})
+def _seen_before(ages: Callable[[np.ndarray], np.ndarray]) -> Callable[[pa.Table], pa.Table]:
+    """For each block's nodes in a partition, a bit each: whether a block of smaller ids reaches it."""
+
+    def seen_before(table: pa.Table) -> pa.Table:
+        table = table.sort_by("block")
+        nodes = [np.frombuffer(x, np.uint64) for x in table["nodes"].to_pylist()]
+        sizes = [len(x) for x in nodes]
+        names, age = np.concatenate(nodes), np.repeat(ages(table["block"].to_numpy()), sizes)
+        order = np.argsort(names, kind="stable")
+        runs = np.flatnonzero(np.diff(names[order], prepend=~names[order[:1]]))
+        seen = np.zeros(len(names), bool)
+        seen[order] = np.repeat(age[order[runs]], np.diff(np.append(runs, len(order)))) < age[order]
+        bits = [np.packbits(seen[e - n : e]).tobytes() for n, e in zip(sizes, np.cumsum(sizes))]
+        return pa.table({"block": table["block"], "part": table["part"], "seen": pa.array(bits, pa.binary())})
+
+    return seen_before
 
 
 def _cut(

@@ -44,8 +44,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     ``length`` is from 32 to 255, and a text has fewer than 2^28 bytes.
     """
     cut = blocks.by_id(docs, "doc_id")
-    block = blocks.unused(docs, "block")
-    dealt = docs.withColumn(block, cut.number)
+    dealt, block = cut.frame, cut.block
     parts = max(16, cut.rows // 1024)
     anchors = dealt.groupBy(block).applyInArrow(_name_anchors(block, length, parts), "block long, part long, names binary, twice binary")
     shared = anchors.groupBy("part").applyInArrow(_shared, "block long, part long, shared binary")

@@ -15,7 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from crowdlens.llm import decontamination, jaccard_join, merkle, packing, quality, substring_dedup, suffix_dedup, token_counts, tokenizers
+from crowdlens.llm import blocks, decontamination, jaccard_join, merkle, packing, quality, substring_dedup, suffix_dedup, token_counts, tokenizers
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, block long, n_words string"
@@ -204,6 +204,43 @@ def test_next_row_wraps_around(spark):
     assert got == dict(zip(ids, [*ids[1:], ids[0]]))
 
 
+def _many_ids():
+    most = 2**63 - 1
+    near = [*range(3000), *range(10**9, 10**9 + 5 * 10**5, 250), 10**12, -most - 1, most]
+    return near + [77] * 1500 + [None] * 1700
+
+
+def test_blocks_are_small_whatever_the_ids(spark):
+    ids = _many_ids()
+    df = spark.createDataFrame([(i,) for i in ids], "id long").repartition(5)
+    cut = blocks.by_id(df, "id", 100)
+    got = sorted((r[cut.block], r.id is None, r.id or 0) for r in cut.frame.collect())
+    assert len(got) == len(ids) == cut.rows
+    sizes = Counter(r[0] for r in got)
+    assert max(sizes.values()) <= 200 and len(sizes) < len(ids) / 20
+    assert [r[1:] for r in got] == sorted(r[1:] for r in got)
+    age = dict(zip(sizes, cut.ages()(np.array(list(sizes)))))
+    assert len({age[r[0]] for r in got if r[2] == 77}) == len({age[r[0]] for r in got if r[1]}) == 1
+
+
+def test_next_row_with_equal_and_missing_ids(spark):
+    ids = _many_ids()
+    df = spark.createDataFrame(list(enumerate(ids)), "n long, id long").repartition(5)
+    rows = merkle.with_next(df, "id", lambda d: d, {"n": "next"}).collect()
+    after, at, seen = {r.n: r.next for r in rows}, ids.index(min(i for i in ids if i is not None)), []
+    for _ in ids:
+        seen.append(ids[at])
+        at = after[at]
+    assert seen == sorted(ids, key=lambda i: (i is None, i or 0)) and sorted(after.values()) == list(range(len(ids)))
+
+
+def test_rows_of_one_id_are_not_earlier_than_each_other(spark):
+    shared = " ".join(f"w{k}" for k in range(13))
+    rows = [(5, shared)] * 700 + [(None, shared)] * 700 + [(5, "other")]
+    got = substring_dedup.drop_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.n_removed) for r in got) == {(5, 0): 701, (None, 13): 700}
+
+
 def test_quality_model_tells_junk_it_never_saw_labelled(spark):
     pick = random.Random(9)
     word = lambda: "".join(pick.choices("etaoinshr", k=pick.randint(2, 7)))
