@@ -1,9 +1,10 @@
 """Fingerprint documents with a Merkle tree, to test equality and to find where two versions differ.
 
-A text's paragraphs are its lines. A paragraph is cut into spans of at most ``SPAN`` characters, the
-tree's leaves. A paragraph's hash is taken over its spans' hashes, a section's over those of
-``SECTION`` paragraphs, and the root over the sections'. Equal roots mean equal texts; from unequal
-roots, the branches whose hashes differ lead to the edited spans.
+A text's paragraphs are its lines. A paragraph is cut into spans, the tree's leaves, after certain
+characters, so that an insertion changes the spans around it and not the rest of the line. A
+paragraph's hash is taken over its spans' hashes, a section's over those of ``SECTION`` paragraphs,
+and the root over the sections'. Equal roots mean equal texts; from unequal roots, the branches whose
+hashes differ lead to the edited spans.
 """
 
 from __future__ import annotations
@@ -15,10 +16,10 @@ from pyspark.sql import functions as F
 
 from crowdlens.llm.blocks import by_id, unused
 
-SPAN = 32
+#: A span ends after the first of these letters and digits from its 16th character on; where none comes
+#: up to the 96th, after the first space or punctuation mark; and without these, after 96 characters.
+SPAN = r"(?s).{15,95}?[bgwyBGWY37]|.{15,95}?[\s\p{P}]|.{1,96}"
 SECTION = 8
-#: Leaves that a fingerprint carries for likeness: those with the smallest hashes.
-LEAVES = 128
 _BLOCK = 1024
 
 
@@ -28,7 +29,7 @@ def tree(text: Column) -> Column:
     The root is SHA-256 of the text's own bytes joined to the sections' hashes, so it is equal for
     equal texts only. A null text is read as an empty one, with one empty span.
     """
-    text, pattern = F.coalesce(text, F.lit("")), F.lit(f"(?s).{{1,{SPAN}}}")
+    text, pattern = F.coalesce(text, F.lit("")), F.lit(SPAN)
     spans = F.transform(
         F.split(text, "\n"),
         lambda line: F.transform(F.regexp_extract_all(F.concat(line, F.lit("\n")), pattern, F.lit(0)), lambda x: F.xxhash64(x)),
@@ -55,32 +56,62 @@ def _top(text: Column, spans: Column, paragraphs: Column) -> Column:
 
 
 def fingerprint(text: Column) -> Column:
-    """The root, then the smallest distinct leaf hashes, as one string; equal texts have equal ones."""
+    """The whole tree as one string; equal texts have equal ones.
+
+    It has the root and, after a colon, the sections with ``/`` between them. A section is its hash and
+    its paragraphs, each after a comma; a paragraph is its hash and those of its spans, each after a dot.
+    """
     return _let(tree(text), _written)
 
 
 def _written(of: Column) -> Column:
-    leaves = F.slice(F.array_sort(F.array_distinct(F.flatten(of.spans))), 1, LEAVES)
-    return F.concat_ws(":", of.root, F.array_join(F.transform(leaves, lambda h: F.lpad(F.hex(h), 16, "0")), ""))
+    def name(h: Column) -> Column:
+        return F.lpad(F.hex(h), 16, "0")
+
+    def sections(paragraphs: Column) -> Column:
+        return F.transform(of.sections, lambda h, k: F.concat_ws(",", name(h), F.slice(paragraphs, k * SECTION + 1, SECTION)))
+
+    paragraphs = F.transform(of.paragraphs, lambda h, k: F.concat_ws(".", name(h), F.transform(F.get(of.spans, k), name)))
+    return F.concat_ws(":", of.root, F.array_join(_let(paragraphs, sections), "/"))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """How much of two texts is the same, from their fingerprints: leaves in both over leaves in each (0 to 1).
+    """How much of two texts is the same, from their fingerprints: spans in both over spans in each (0 to 1).
 
-    It is exact while both texts together have no more than ``LEAVES`` distinct leaves, and beyond
-    that an estimate from those with the smallest hashes.
+    All spans of a section or paragraph that both trees have are the same. Only the other branches are
+    looked into, down to their spans. A branch that repeats beside itself counts once. Only equal texts
+    reach 1.
     """
-    def leaves(x: Column) -> Column:
-        """In signed order, as the fingerprint chose them: a digit in front puts negative ones first."""
-        found = F.regexp_extract_all(F.substring_index(x, ":", -1), F.lit("[0-9A-F]{16}"), F.lit(0))
-        return F.transform(found, lambda h: F.concat(F.when(h < "8", F.lit("1")).otherwise(F.lit("0")), h))
+    def spans(branches: Column) -> Column:
+        return _let(F.array_join(branches, ""), lambda x: F.length(x) - F.length(F.replace(x, F.lit("."), F.lit(""))))
+
+    def below(branches: Column, mark: str) -> Column:
+        return F.flatten(F.transform(branches, lambda x: _let(F.split(x, mark), lambda y: F.slice(y, F.lit(2), F.size(y)))))
+
+    def compared(x: Column, y: Column, marks: list[str]) -> Column:
+        """The number of spans that are the same, and of those of either side that differ."""
+        both, rest = F.array_intersect(x, y), F.struct(F.array_except(x, y).alias("x"), F.array_except(y, x).alias("y"))
+        if not marks:
+            return _let(rest, lambda r: F.struct(F.size(both).alias("same"), (F.size(r.x) + F.size(r.y)).alias("other")))
+        return _let(
+            F.struct(spans(both).alias("same"), rest.alias("rest")),
+            lambda r: _let(
+                F.struct(below(r.rest.x, marks[0]).alias("x"), below(r.rest.y, marks[0]).alias("y")),
+                lambda z: _let(
+                    compared(z.x, z.y, marks[1:]), lambda c: F.struct((r.same + c.same).alias("same"), c.other.alias("other"))
+                ),
+            ),
+        )
+
+    def share(of: Column) -> Column:
+        """Where spans only moved or repeat, the roots count as one that differs."""
+        return 2 * of.same / (2 * of.same + F.greatest(of.other, F.lit(1)))
 
-    def share(x: Column, y: Column) -> Column:
-        least = F.slice(F.array_sort(F.array_union(x, y)), 1, LEAVES)
-        both = F.array_intersect(F.array_intersect(least, x), y)
-        return 2 * F.size(both) / F.greatest(F.size(least) + F.size(both), F.lit(1))
+    def sections(x: Column) -> Column:
+        return F.split(F.substring_index(x, ":", -1), "/")
 
-    return F.when(a == b, F.lit(1.0)).otherwise(_let(leaves(a), lambda x: _let(leaves(b), lambda y: share(x, y))))
+    pair = F.struct(sections(a).alias("x"), sections(b).alias("y"))
+    return F.when(a == b, F.lit(1.0)).otherwise(_let(pair, lambda p: _let(compared(p.x, p.y, [",", "[.]"]), share)))
 
 
 def differing_spans(old: Column, new: Column) -> Column:

@@ -196,6 +196,22 @@ def test_fingerprints_tell_equal_and_edited_texts(spark, docs, texts):
     assert 0.9 < row.near < 1 and [w.paragraph for w in row.where] == [long.count("\n")]
 
 
+def test_likeness_counts_every_span(spark):
+    pick = random.Random(8)
+    word = lambda: "".join(pick.choices("etaoinshrdlucmfwygpbvk", k=pick.randint(2, 9)))
+    rows = []
+    for k in range(40):
+        text = "\n".join(" ".join(word() for _ in range(400)) for _ in range(1 + k % 12))
+        at = pick.randrange(len(text))
+        rows.append((text, text[:at] + "#" + text[at + 1 :], text[:9] + " inserted " + text[9:], "a new line\n" + text, text[: len(text) // 2]))
+    rows.append(("same line\n" * 80, "same line\n" * 40, "same line\n" * 81, "same line\n" * 82, "same line\n" * 40))
+    df = spark.createDataFrame(rows, "text string, changed string, inserted string, line string, half string")
+    prints = df.select(*[merkle.fingerprint(df[c]).alias(c) for c in df.columns])
+    got = prints.select(*[merkle.likeness(prints["text"], prints[c]).alias(c) for c in df.columns]).collect()
+    assert all(r.text == 1 and max(r[1:]) < 1 for r in got)
+    assert all(min(r.changed, r.inserted, r.line) > 0.93 and abs(r.half - 2 / 3) < 0.04 for r in got[:-1])
+
+
 def test_next_row_wraps_around(spark):
     ids = random.Random(1).sample(range(-(10**6), 10**6), 5000)
     df = spark.createDataFrame([(i,) for i in ids], "id long")
