@@ -11,6 +11,10 @@ the texts are first cut into pieces around anchors. Every string of the wanted l
 ``GRAM`` bytes with the smallest hash. Equal strings have equal anchors at the same place, so only
 pieces with the same anchor need sorting together, and their columns are aligned. Pieces whose anchor
 occurs once hold no repeat and are left out, and equal pieces are sorted as one.
+
+A frequent line can be the anchor of more different pieces than one task can sort. The strings of such
+pieces are not sorted but named, each by a hash of all its bytes, and dealt out by name: one whose name
+occurs twice is a repeat.
 """
 
 from __future__ import annotations
@@ -30,10 +34,12 @@ from crowdlens.llm.words import BYTE_VALUES, Texts, mix, powers, texts
 GRAM = 16
 #: Pieces that are sorted at a time; more only where a single anchor has them.
 _CHUNK = 4096
+#: Pieces around one anchor that are sorted; where there are more, their strings are named.
+SORTED = 16384
 _PLACE = np.uint64((1 << 28) - 1)
 
 
-def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 200, most: int = SORTED) -> DataFrame:
     """Cut from every text the bytes of strings of ``length`` bytes that start in more than one place.
 
     All places count, in the same document or another, and all of them are removed; strings are
@@ -41,19 +47,23 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     of ``docs`` but ``text``, then ``kept`` (the remaining bytes; a cut may fall inside a letter),
     ``n_bytes`` of the text, ``n_removed``, and ``n_spans``, the number of maximal removed stretches.
     Columns that already have these names are replaced. Repeated rows are repeats of each other.
-    ``length`` is from 32 to 255, and a text has fewer than 2^28 bytes.
+    ``length`` is from 32 to 255, and a text has fewer than 2^28 bytes. Up to ``most`` pieces around one
+    anchor are sorted together; the result does not depend on it.
     """
     cut = blocks.by_id(docs, "doc_id")
     dealt, block = cut.frame, cut.block
     parts = max(16, cut.rows // 1024)
-    anchors = dealt.groupBy(block).applyInArrow(_name_anchors(block, length, parts), "block long, part long, names binary, twice binary")
-    shared = anchors.groupBy("part").applyInArrow(_shared, "block long, part long, shared binary")
+    anchors = dealt.groupBy(block).applyInArrow(_name_anchors(block, length, parts), "block long, part long, names binary, twice binary, pieces binary")
+    shared = anchors.groupBy("part").applyInArrow(_shared(most), "block long, part long, shared binary, hot binary")
     pieces = (
         dealt.groupBy(block)
         .cogroup(shared.groupBy("block"))
-        .applyInArrow(_cut_pieces(block, length, parts), "block long, part long, names binary, ids binary, shapes binary, text binary")
+        .applyInArrow(
+            _cut_pieces(block, length, parts),
+            "block long, part long, names binary, ids binary, shapes binary, text binary, strings binary, again binary",
+        )
     )
-    repeats = pieces.groupBy("part").applyInArrow(_sort_pieces(length), "block long, ids binary, starts binary")
+    repeats = pieces.groupBy("part").applyInArrow(_sort_pieces(length), "block long, ids binary, starts binary, strings binary")
     schema = blocks.with_fields(
         T.StructType([f for f in docs.schema if f.name != "text"]),
         kept=T.BinaryType(), n_bytes=T.LongType(), n_removed=T.LongType(), n_spans=T.LongType(),
@@ -103,9 +113,13 @@ def find_anchors(some: Texts, length: int) -> Anchors:
 
 def _name_anchors(block: str, length: int, parts: int) -> Callable[[pa.Table], pa.Table]:
     def name(table: pa.Table) -> pa.Table:
-        found = np.concatenate([find_anchors(some, length).names for some in texts(table["text"])])
+        read = [find_anchors(some, length) for some in texts(table["text"])]
+        found = np.concatenate([x.names for x in read])
+        ids = np.concatenate([_piece_ids(x, np.arange(len(x.names)), length) for x in read])
         distinct, part, starts = blocks.by_name(found, parts)
-        twice = np.bincount(np.searchsorted(distinct, found), minlength=len(distinct)) > 1
+        of = np.searchsorted(distinct, found)
+        twice = np.bincount(of, minlength=len(distinct)) > 1
+        pieces = np.bincount(of[np.unique(ids, return_index=True)[1]], minlength=len(distinct)).astype(np.uint32)
         ranges = list(zip(starts, starts[1:]))
         return pa.table(
             {
@@ -113,6 +127,7 @@ def _name_anchors(block: str, length: int, parts: int) -> Callable[[pa.Table], p
                 "part": pa.array(part),
                 "names": pa.array([distinct[a:b].tobytes() for a, b in ranges], pa.binary()),
                 "twice": pa.array([twice[a:b].tobytes() for a, b in ranges], pa.binary()),
+                "pieces": pa.array([pieces[a:b].tobytes() for a, b in ranges], pa.binary()),
             }
         )
 
@@ -126,14 +141,25 @@ def _joined(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray
     return np.frombuffer(b"".join(rows), kind), ends
 
 
-def _shared(table: pa.Table) -> pa.Table:
-    """For each block's anchors in this partition, whether they occur more than once."""
-    names, bounds = _joined(table["names"], np.uint64)
-    twice, _ = _joined(table["twice"], np.bool_)
-    _, of, count = np.unique(names, return_inverse=True, return_counts=True)
-    shared = twice | (count[of] > 1)
-    bits = [np.packbits(shared[a:b]).tobytes() for a, b in zip(bounds, bounds[1:])]
-    return pa.table({"block": table["block"], "part": table["part"], "shared": pa.array(bits, pa.binary())})
+def _shared(most: int) -> Callable[[pa.Table], pa.Table]:
+    """For each block's anchors in a partition, whether they occur more than once, and in over ``most`` pieces."""
+
+    def share(table: pa.Table) -> pa.Table:
+        names, bounds = _joined(table["names"], np.uint64)
+        twice, _ = _joined(table["twice"], np.bool_)
+        pieces, _ = _joined(table["pieces"], np.uint32)
+        _, of, count = np.unique(names, return_inverse=True, return_counts=True)
+        flags = {"shared": twice | (count[of] > 1), "hot": (np.bincount(of, pieces) > most)[of]}
+        bits = {k: [np.packbits(x[a:b]).tobytes() for a, b in zip(bounds, bounds[1:])] for k, x in flags.items()}
+        return pa.table({"block": table["block"], "part": table["part"], **{k: pa.array(x, pa.binary()) for k, x in bits.items()}})
+
+    return share
+
+
+def _string_names(sums: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` bytes from each start on."""
+    _, down = powers(len(sums))
+    return mix((sums[starts + length] - sums[starts]) * down[starts])
 
 
 def _piece_ids(found: Anchors, which: np.ndarray, length: int) -> np.ndarray:
@@ -148,13 +174,19 @@ def _cut_pieces(block: str, length: int, parts: int) -> Callable[[pa.Table, pa.T
     def cut(table: pa.Table, shared: pa.Table) -> pa.Table:
         read = [(some, find_anchors(some, length)) for some in texts(table["text"])]
         distinct, part, starts = blocks.by_name(np.concatenate([np.zeros(0, np.uint64), *[x.names for _, x in read]]), parts)
-        met = np.zeros(len(distinct), bool)
-        bits = dict(zip(shared["part"].to_pylist(), shared["shared"].to_pylist()))
+        met, hot = np.zeros((2, len(distinct)), bool)
+        bits = dict(zip(shared["part"].to_pylist(), zip(shared["shared"].to_pylist(), shared["hot"].to_pylist())))
         for p, a, b in zip(part.tolist(), starts, starts[1:]):
-            met[a:b] = np.unpackbits(np.frombuffer(bits[p], np.uint8), count=b - a)
+            met[a:b], hot[a:b] = (np.unpackbits(np.frombuffer(x, np.uint8), count=b - a) for x in bits[p])
+        strings = [np.zeros(0, np.uint64)]
         ids, names, shapes, data = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [np.zeros((0, 2), np.uint8)], []
         for some, found in read:
-            which = np.flatnonzero(met[np.searchsorted(distinct, found.names)])
+            of = np.searchsorted(distinct, found.names)
+            which = np.flatnonzero(hot[of])
+            count = found.last[which] - found.first[which] + 1
+            begins = np.repeat(found.first[which] - np.cumsum(count) + count, count) + np.arange(count.sum())
+            strings.append(_string_names(found.sums, begins, length))
+            which = np.flatnonzero(met[of] & ~hot[of])
             ids.append(_piece_ids(found, which, length))
             names.append(found.names[which])
             left, count = found.places[which] - found.first[which], found.last[which] - found.first[which]
@@ -170,7 +202,7 @@ def _cut_pieces(block: str, length: int, parts: int) -> Callable[[pa.Table, pa.T
         starts = np.flatnonzero(np.diff(part, prepend=-1))
         ranges = list(zip(starts, np.append(starts[1:], len(at))))
         number = table[block][0].as_py() if table.num_rows else 0
-        return pa.table(
+        sorted_ = pa.table(
             {
                 "block": pa.array(np.full(len(starts), number)),
                 "part": pa.array(part[starts]),
@@ -178,8 +210,22 @@ def _cut_pieces(block: str, length: int, parts: int) -> Callable[[pa.Table, pa.T
                 "ids": pa.array([ids[at[a:b]].tobytes() for a, b in ranges], pa.binary()),
                 "shapes": pa.array([shapes[a:b].tobytes() for a, b in ranges], pa.binary()),
                 "text": pa.array([b"".join([data[k] for k in at[a:b].tolist()]) for a, b in ranges], pa.binary()),
+                "strings": pa.array([b""] * len(starts), pa.binary()),
+                "again": pa.array([b""] * len(starts), pa.binary()),
             }
         )
+        strings = np.concatenate(strings)
+        distinct, part, starts = blocks.by_name(strings, parts)
+        again = np.bincount(np.searchsorted(distinct, strings), minlength=len(distinct)) > 1
+        ranges = list(zip(starts, starts[1:]))
+        named = {
+            "block": pa.array(np.full(len(part), number)),
+            "part": pa.array(part),
+            "strings": pa.array([distinct[a:b].tobytes() for a, b in ranges], pa.binary()),
+            "again": pa.array([again[a:b].tobytes() for a, b in ranges], pa.binary()),
+        }
+        none = pa.array([b""] * len(part), pa.binary())
+        return pa.concat_tables([sorted_, pa.table({c: named.get(c, none) for c in sorted_.column_names})])
 
     return cut
 
@@ -207,11 +253,16 @@ def _sort_pieces(length: int) -> Callable[[pa.Table], pa.Table]:
         packed = np.packbits(repeated, axis=1)
         any_ = repeated.any(1)[of]
         rows = [np.arange(a, b)[any_[a:b]] for a, b in zip(bounds, bounds[1:])]
+        strings, ends = _joined(table["strings"], np.uint64)
+        again, _ = _joined(table["again"], np.bool_)
+        _, of_string, count = np.unique(strings, return_inverse=True, return_counts=True)
+        again = again | (count[of_string] > 1)
         return pa.table(
             {
                 "block": table["block"],
                 "ids": pa.array([ids[r].tobytes() for r in rows], pa.binary()),
                 "starts": pa.array([packed[of[r]].tobytes() for r in rows], pa.binary()),
+                "strings": pa.array([strings[a:b][again[a:b]].tobytes() for a, b in zip(ends, ends[1:])], pa.binary()),
             }
         )
 
@@ -274,6 +325,7 @@ def _remove(length: int, names: list[str]) -> Callable[[pa.Table, pa.Table], pa.
         starts = _joined(repeats["starts"], np.uint8)[0].reshape(len(ids), (length - GRAM + 8) // 8)
         order = np.argsort(ids, kind="stable")
         ids, starts = ids[order], starts[order]
+        strings = np.sort(_joined(repeats["strings"], np.uint64)[0])
         kept, counts = [], []
         for some in texts(table["text"]):
             n = len(some.data)
@@ -288,6 +340,13 @@ def _remove(length: int, names: list[str]) -> Callable[[pa.Table, pa.Table], pa.
                 place = found.first[hit[row[fits]]] + place[fits]
                 cover[place] += 1
                 cover[place + length] -= 1
+            if len(strings) and n >= length:
+                sums = find_anchors(some, length).sums
+                own = _string_names(sums, np.arange(n - length + 1), length)
+                place = np.flatnonzero(strings[np.minimum(np.searchsorted(strings, own), len(strings) - 1)] == own)
+                place = place[place + length <= some.starts[np.searchsorted(some.starts, place, "right")]]
+                cover[place] += 1
+                cover[place + length] -= 1
             gone = np.cumsum(cover[:-1]) > 0
             opens = gone.copy()
             opens[1:] &= ~gone[:-1]

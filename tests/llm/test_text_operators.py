@@ -72,10 +72,11 @@ def test_passages_of_earlier_documents_go(docs, texts):
     assert all(WORDS.findall(spaced[k]) == WORDS.findall(got[k].text) for k in texts)
 
 
-def test_every_repeated_string_goes(docs, texts):
+@pytest.mark.parametrize("most", [suffix_dedup.SORTED, 3, 0])
+def test_every_repeated_string_goes(docs, texts, most):
     data = {k: t.encode() for k, t in texts.items()}
     count = Counter(b[i : i + 200] for b in data.values() for i in range(len(b) - 199))
-    for r in suffix_dedup.remove_repeats(docs).collect():
+    for r in suffix_dedup.remove_repeats(docs, most=most).collect():
         b = data[r.doc_id]
         gone = np.zeros(len(b) + 1, bool)
         for i in range(len(b) - 199):
