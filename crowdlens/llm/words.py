@@ -8,6 +8,7 @@ computes the same ones; two different shingles of a billion share a hash with a
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -34,6 +35,19 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+_BREAK = re.compile(rb"[\x20\x09-\x0D]")
+
+
+def pieces(data: bytes, size: int = 1 << 20) -> Iterator[bytes]:
+    """Consecutive parts of a text of about ``size`` bytes, cut at white space so that every word is whole."""
+    start = 0
+    while start < len(data):
+        found = _BREAK.search(data, start + size)
+        stop = found.start() if found else len(data)
+        yield data[start:stop]
+        start = stop
+
+
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 _LOWER_VALUES = BYTE_VALUES[_LOWER]
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
