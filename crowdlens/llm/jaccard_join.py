@@ -37,11 +37,20 @@ def link_documents(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
     Two documents link when 100 * (shared shingles) >= ``percent`` * (shingles of either). Words are
     compared with A-Z in lower case. A text with fewer than ``size`` words has its whole word sequence
     as its one shingle; one that is null or has no words links with nothing. Returns ``doc_id``,
-    ``n_shingles`` and ``component_id``, the smallest id that links lead to, itself included. Rows
-    that share an id count as one document in several forms; rows without an id are left out.
+    ``n_shingles`` and ``component_id``, the smallest id that links lead to, itself included, for each
+    row. Rows that share an id are linked each on its own. So are rows without one; their component
+    has no id only where no row in it has one.
     """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"))
+    groups = link_rows(rows, size, percent).join(rows.select("row", "doc_id"), "row")
+    named = groups.groupBy("first").agg(F.min("doc_id").alias("component_id"))
+    return groups.join(named, "first").select("doc_id", "n_shingles", "component_id")
+
+
+def link_rows(rows: DataFrame, size: int, percent: int) -> DataFrame:
+    """For each of ``rows`` (``row``, a number of its own, and ``text``): ``row``, ``n_shingles`` and the ``first`` row of its group."""
     bands = math.ceil(math.log(MISSED) / math.log(1 - (percent / 100) ** BAND_ROWS))
-    docs = docs.select("doc_id", "text").where("doc_id is not null")
+    docs = rows.select(F.col("row").alias("doc_id"), "text")
     sets = stored(docs.mapInArrow(_sketch(size, bands), "doc_id long, n_shingles long, same binary, keys array<long>"))
     filled = sets.where("n_shingles > 0")
     entries = filled.groupBy("same").agg(F.min("doc_id").alias("entry"), F.min_by("keys", "doc_id").alias("keys"))
@@ -52,7 +61,7 @@ def link_documents(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
     copies = filled.join(entries.select("same", "entry"), "same").select(F.col("doc_id").alias("a"), F.col("entry").alias("b"))
     roots = connected(links.union(copies))
     return sets.join(roots, sets.doc_id == roots.node, "left").select(
-        "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")
+        F.col("doc_id").alias("row"), "n_shingles", F.coalesce("root", "doc_id").alias("first")
     )
 
 
@@ -243,8 +252,7 @@ def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     """
     row = unused(docs, "row")
     rows = stored(docs.withColumn(row, F.monotonically_increasing_id()))
-    groups = link_documents(rows.select(F.col(row).alias("doc_id"), "text"), size, percent)
     ids = rows.select(F.col(row).alias("row"), F.col("doc_id").alias("id"))
-    order = F.struct(F.col("id").isNull(), "id", "row")
-    first = groups.join(ids, groups.doc_id == ids.row).groupBy("component_id").agg(F.min_by("row", order).alias(row))
+    groups = link_rows(rows.select(F.col(row).alias("row"), "text"), size, percent).join(ids, "row")
+    first = groups.groupBy("first").agg(F.min_by("row", F.struct(F.col("id").isNull(), "id", "row")).alias(row))
     return rows.join(first.select(row), row, "left_semi").drop(row)

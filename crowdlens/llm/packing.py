@@ -33,7 +33,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = SEQUENCE, end:
     empty text is a piece of just ``end``. Returns one row per piece: ``doc_id``, ``piece`` (from 0),
     ``start`` (ids of the document before it), ``length``, ``ids_crc32`` (of the ids as little-endian
     unsigned 32-bit numbers), ``sequence_id`` and ``offset`` in that sequence. Sequences have no gaps
-    before or between pieces. Repeated rows are packed as often as they occur.
+    before or between pieces. Repeated rows, and rows that share an id, are packed as often as they occur.
     """
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
     pieces = stored(docs.select("doc_id", "text").mapInArrow(_pieces(tokenizer, length, end), schema))
@@ -43,11 +43,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = SEQUENCE, end:
 
 def _pieces(path: str, length: int, end: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tokenizers.byte_bpe(path)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), end).astype("<u4")
+                ids = np.append(tokenizers.byte_bpe_ids(path, text.as_py() or ""), end).astype("<u4")
                 stop = len(ids) if len(ids) <= length else len(ids) % length or length
                 start = piece = 0
                 while start < len(ids):

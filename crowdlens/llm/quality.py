@@ -3,8 +3,8 @@
 Nobody labels what is wrong with web text; what there is are texts known to be good, and everything
 else. The model is fitted on these two by the non-negative unbiased risk: with the share of good
 texts among the unlabelled ones (the class prior) known, the risk on the unseen negatives is the
-risk on unlabelled text less the positives' part of it, and never below zero. The prior is estimated
-from the same two samples.
+risk on unlabelled text less the positives' part of it, and never below zero. The prior is a statistic of
+the whole corpus, taken from the scores of all its unlabelled texts.
 
 The model sees how a text is written, not what it is about: shares of kinds of characters, lengths
 of words and lines, and how often words and phrases repeat.
@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crowdlens.llm.blocks import with_fields
+from crowdlens.llm.storage import stored
 from crowdlens.llm.words import Texts, shingle_sets, texts, words
 
-#: Most positives, and most unlabelled texts, that the model is fitted on.
+#: Most positives, and most unlabelled texts, whose features the model is fitted on.
 SAMPLE = 15_000
 GOOD = 0.7
 
@@ -125,54 +126,79 @@ def _fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float | None, step
     return model
 
 
-def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
-    """Share of good texts among the unlabelled.
+def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray, counted: Callable[[Model, np.ndarray], np.ndarray]) -> float:
+    """Share of good texts among all unlabelled ones.
 
-    A model that tells the samples apart ranks the texts. Above a high enough rank all unlabelled
+    A model that tells two samples apart ranks the texts. Above a high enough rank all unlabelled
     texts are good, and there the share of unlabelled texts over that of positives is the prior; any
     lower rank gives a larger quotient. Ranks with under half of the positives are too noisy to use.
+    ``counted`` tells for a model how many unlabelled texts of the corpus score below the first of some
+    ascending limits, from each to the next, and from the last on.
     """
     model = _fit(positive[::2], unlabelled[::2], None, steps=600)
-    other_half = lambda x: x[1::2] if len(x) > 1 else x
-    high, all_ = np.sort(model.logits(other_half(positive))), np.sort(model.logits(other_half(unlabelled)))
+    high = np.sort(model.logits(positive[1::2] if len(positive) > 1 else positive))
     ranks = np.quantile(high, np.linspace(0.005, 0.5, 100))
-    above = lambda x: 1 - np.searchsorted(x, ranks) / len(x)
-    return float(np.clip((above(all_) / above(high)).min(), 0.05, 0.98))
+    counts = counted(model, ranks)
+    above = np.cumsum(counts[::-1])[::-1][1:] / counts.sum()
+    return float(np.clip((above / (1 - np.searchsorted(high, ranks) / len(high))).min(), 0.05, 0.98))
 
 
 def fit_quality(docs: DataFrame, good_ids: DataFrame, candidates: Column, sample: int = SAMPLE) -> Model:
     """Fit the model on documents whose ``doc_id`` is in ``good_ids`` and on unlabelled ones.
 
-    Both samples are the documents with the smallest hashes of their ids, ``sample`` of each at
-    most; ``candidates`` says which documents may serve as unlabelled text. Without good texts, or
-    without unlabelled ones, there is nothing to learn: every text then scores 1, so none is rejected.
+    ``candidates`` says which documents may serve as unlabelled text; where it says neither, as for a
+    missing id, they do. Both samples hold ``sample`` texts at most, those with the smallest hashes; an
+    id counts once among the good ones, whatever rows share it. Without good texts, or without unlabelled
+    ones, there is nothing to learn: every text then scores 1, so none is rejected.
     """
-    pick = lambda ids, kind: ids.select("doc_id", F.lit(kind).alias("good")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    good = pick(good_ids.where("doc_id is not null").distinct(), True)
-    other = pick(docs.where(candidates & F.col("doc_id").isNotNull()), False)
-    chosen = F.broadcast(good.union(other))  # 2 * sample ids at most
-    rows = (
-        docs.select("doc_id", "text")
-        .join(chosen, "doc_id")
-        .select("doc_id", "good", "text")
-        .mapInArrow(_featured, "doc_id long, good boolean, features binary")
-        .toArrow()
-        .sort_by("doc_id")
-    )
-    features = np.array([np.frombuffer(x, np.float32) for x in rows["features"].to_pylist()])
-    is_good = np.array(rows["good"].to_pylist(), bool)
-    if not is_good.any() or is_good.all():
+    free = F.coalesce(candidates, F.lit(True)).alias("unlabelled")
+    rows = stored(docs.select("doc_id", free, "text").mapInArrow(_featured, "doc_id long, unlabelled boolean, features binary"))
+    order = F.xxhash64("doc_id", "features")
+    good = good_ids.where("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    found = rows.join(F.broadcast(good), "doc_id").groupBy("doc_id").agg(F.min("features").alias("features"))  # sample ids at most
+    unlabelled = rows.where("unlabelled").select("features")
+    positive = _matrix(found.orderBy("doc_id"))
+    other = _matrix(rows.where("unlabelled").orderBy(order, "features").limit(sample))
+    if not len(positive) or not len(other):
         width = text_features(next(texts(pa.array([""])))).shape[1]
         return Model(np.zeros(width), np.ones(width), [np.zeros((width, 1)), np.zeros(1), np.zeros(1), np.array(np.inf)])
-    positive, unlabelled = features[is_good], features[~is_good]
-    return _fit(positive, unlabelled, estimate_prior(positive, unlabelled))
+
+    def counted(model: Model, limits: np.ndarray) -> np.ndarray:
+        parts = unlabelled.mapInArrow(_histogram(model, limits), "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+        out = np.zeros(len(limits) + 1)
+        out[parts["place"].to_numpy()] = parts["n"].to_numpy()
+        return out
+
+    return _fit(positive, other, estimate_prior(positive, other, counted))
+
+
+def _matrix(rows: DataFrame) -> np.ndarray:
+    return _unpacked(rows.select("features").toArrow()["features"])
+
+
+def _unpacked(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Stored features, one row for each text."""
+    return np.frombuffer(b"".join(features.to_pylist()), np.float32).reshape(len(features), -1) if len(features) else np.zeros((0, 1))
+
+
+def _histogram(model: Model, limits: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """How many texts score between each two neighbouring limits."""
+
+    def histogram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(len(limits) + 1, np.int64)
+        for batch in batches:
+            if batch.num_rows:
+                counts += np.bincount(np.searchsorted(limits, model.logits(_unpacked(batch["features"])), "right"), minlength=len(counts))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts))), pa.array(counts)], ["place", "n"])
+
+    return histogram
 
 
 def _featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [row.tobytes() for some in texts(batch["text"]) for row in text_features(some)]
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"].cast(pa.int64()), batch["good"], pa.array(found, pa.binary())], ["doc_id", "good", "features"]
+            [batch["doc_id"].cast(pa.int64()), batch["unlabelled"], pa.array(found, pa.binary())], ["doc_id", "unlabelled", "features"]
         )
 
 

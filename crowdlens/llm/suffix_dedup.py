@@ -108,7 +108,8 @@ def find_anchors(some: Texts, length: int) -> Anchors:
     starts = np.flatnonzero(np.cumsum(fits[: len(least)]))
     places = (least[starts] & _PLACE).astype(np.int64)
     change = np.flatnonzero(np.diff(places, prepend=-1))
-    return Anchors(names[places[change]], places[change], starts[change], starts[np.append(change[1:], len(starts)) - 1], sums)
+    # Anchors are the least of many names. Mixed once more, they spread evenly over the partitions.
+    return Anchors(mix(names[places[change]]), places[change], starts[change], starts[np.append(change[1:], len(starts)) - 1], sums)
 
 
 def _name_anchors(block: str, length: int, parts: int) -> Callable[[pa.Table], pa.Table]:

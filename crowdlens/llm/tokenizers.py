@@ -5,10 +5,13 @@ from __future__ import annotations
 import json
 import math
 import os
+import re
 from functools import cache
 
+import numpy as np
 import sentencepiece
 import tiktoken
+from tokenizers import Tokenizer
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -36,6 +39,23 @@ def byte_bpe(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+@cache
+def _file_tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
+#: White space without a break up to this length is left to the faster library, which fails at about 1,000,000.
+_LONG_SPACE = 100_000
+_LONG_SPACES = re.compile(rf"\s{{{_LONG_SPACE}}}")
+
+
+def byte_bpe_ids(path: str, text: str) -> np.ndarray:
+    """The ids of a text by a byte-level BPE file, without any that the file would add."""
+    if len(text) >= _LONG_SPACE and _LONG_SPACES.search(text):
+        return np.array(_file_tokenizer(path).encode(text, add_special_tokens=False).ids, np.uint32)
+    return byte_bpe(path).encode_to_numpy(text, allowed_special="all")
+
+
 @cache
 def unigram_scores(path: str) -> dict[str, float]:
     """The pieces of a SentencePiece file with a log-probability each.

@@ -41,15 +41,17 @@ def write_archive(pages: DataFrame, folder: str, captured: Column) -> Archive:
 
     ``captured`` is the time of a capture. The payload is the html in UTF-8; null is an empty one. Of
     captures with equal payloads of ``SMALLEST_SHARED`` bytes or more, the one with the largest
-    ``page_id`` is a response and the others are revisits that refer to it; rows that share the
-    largest id are all responses. All smaller payloads are responses. A missing address is left out
-    of its record, and line breaks inside an address are percent-encoded.
+    ``page_id`` is a response and the others, those without an id included, are revisits that refer to
+    it. Rows that share the largest id are all responses, and so are all rows where none has an id.
+    Smaller payloads are responses too. Every row has a record, whatever ids repeat. A missing address
+    or time is left out of its record, and line breaks inside an address are percent-encoded.
     """
     pages = pages.select("page_id", "url", "html", captured.alias("captured"))
     size, digest = _payload(F.coalesce("html", F.lit("")))
-    shared = pages.select("page_id", size.alias("size"), digest.alias("digest")).where(F.col("size") >= SMALLEST_SHARED)
-    stored_once = shared.groupBy("digest").agg(F.max("page_id").alias("of"), F.count("*").alias("n")).where("n > 1")
-    revisits = shared.join(stored_once, "digest").where("page_id <> of").select("page_id", "of").distinct()
+    # Small payloads, which nothing refers to, are spread by their address.
+    payload = F.when(size >= SMALLEST_SHARED, digest).otherwise(F.xxhash64("page_id", "url").cast("string"))
+    pages = pages.withColumn("payload", payload)
+    largest = pages.select("payload", "page_id").where(F.length("payload") == 40).groupBy("payload").agg(F.max("page_id").alias("largest"))
     name = pages.sparkSession.range(1).select(F.expr("uuid()")).first()[0]
     opening = f"WARC/1.1\r\nWARC-Warcinfo-ID: <urn:uuid:{name}>\r\n"
     url = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
@@ -68,7 +70,8 @@ def write_archive(pages: DataFrame, folder: str, captured: Column) -> Archive:
         F.concat(F.lit("Content-Length: "), F.octet_length(block)),
     )
     (
-        pages.join(revisits, "page_id", "left")
+        pages.join(largest, "payload", "left")
+        .withColumn("of", F.when(~F.col("largest").eqNullSafe(F.col("page_id")), F.col("largest")))
         .select(F.concat(F.lit(opening), lines, F.lit(_END), block).alias("value"))
         .write.option("lineSep", _END)
         .option("compression", "gzip")
@@ -196,10 +199,11 @@ def merge_runs(keys: list, bounds: list[int]) -> list[int]:
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """The capture index of the ``pages`` table, after a round trip through WARC archives.
 
-    Page ids count up in the order of capture, so they stand for its time in seconds.
+    Page ids count up in the order of capture, so they stand for its time in seconds. Those beyond the
+    range of dates start over from 1970.
     """
     pages = spark.read.parquet(f"{root}/pages.parquet")
-    archive = write_archive(pages, new_folder(spark), F.timestamp_seconds("page_id"))
+    archive = write_archive(pages, new_folder(spark), F.timestamp_seconds(F.pmod("page_id", F.lit(1 << 37))))
     return capture_index(read_archive(spark, archive)).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured"
     )

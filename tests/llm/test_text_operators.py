@@ -14,6 +14,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from crowdlens.llm import blocks, decontamination, jaccard_join, merkle, packing, quality, substring_dedup, suffix_dedup, token_counts, tokenizers
 
@@ -106,6 +107,14 @@ def test_one_row_of_each_group_stays_with_or_without_ids(spark):
     assert got == Counter([(None, a), (5, b + " end"), (7, c), (7, d), (None, None), (9, "")])
 
 
+def test_rows_link_whatever_their_ids(spark):
+    line = "a b c d e f g h i j k l m n o p q r s t u v w x y z"
+    rows = [(None, line), (4, line), (4, "other words here"), (None, "alone it is"), (9, line + " a"), (9, "other words here"), (2, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(map(tuple, jaccard_join.link_documents(df).collect()), key=str)
+    assert got == sorted([(None, 24, 4), (4, 24, 4), (4, 1, 4), (None, 1, None), (9, 25, 4), (9, 1, 4), (2, 0, 2)], key=str)
+
+
 def test_tree_join_connects_like_all_pairs():
     pick = np.random.default_rng(3)
     base = [np.unique(pick.integers(0, 5000, n)).astype(np.uint64) for n in (30, 80, 300)]
@@ -154,6 +163,19 @@ def test_pieces_fill_sequences_without_gaps(docs, texts):
     assert max(ends.values()) <= 256
 
 
+def test_long_white_space_keeps_its_ids(spark):
+    own = Tokenizer.from_file(f"{tokenizers.default_folder()}/byte_bpe_50k.json")
+    texts = ["a" + " " * 1_100_000 + "b c", "\n\t" * 600_000, "x" * 300_000]
+    rows = spark.createDataFrame([(7, t) for t in texts], "doc_id long, text string")
+    packed = packing.pack_documents(rows, f"{tokenizers.default_folder()}/byte_bpe_50k.json").collect()
+    expected = Counter()
+    for text in texts:
+        ids = np.array([*own.encode(text, add_special_tokens=False).ids, 2], "<u4")
+        cuts = [0, *range(len(ids) % 1024 or 1024, len(ids) + 1, 1024)]
+        expected.update((b - a, zlib.crc32(ids[a:b])) for a, b in zip(cuts, cuts[1:]))
+    assert Counter((r.length, r.ids_crc32) for r in packed) == expected
+
+
 def test_bins_made_from_full_ones_are_filled_again():
     pick, counts = random.Random(6), Counter()
     for _ in range(3000):
@@ -272,6 +294,16 @@ def test_quality_model_tells_junk_it_never_saw_labelled(spark):
     assert np.mean([r.ok for r in right]) > 0.97
 
 
+def test_ids_that_repeat_count_once_in_fitting(spark):
+    good, bad = "The old house by the river was quiet that night.", "BUY $$$ now!!! BUY $$$ now!!!"
+    rows = [(1, good)] * 200 + [(1, bad)] * 5 + [(None, bad)] * 100 + [(k, bad if k % 2 else good) for k in range(2, 60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = docs.where("doc_id = 1 or doc_id % 4 = 0").select("doc_id")
+    model = quality.fit_quality(docs, labels, F.col("doc_id") % 3 != 0, sample=20)
+    scores = {r.text: r.quality for r in quality.score_quality(docs, model).collect()}
+    assert scores[good] > scores[bad]
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     folder = os.environ["TOKENIZER_DIR"]

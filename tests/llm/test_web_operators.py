@@ -47,6 +47,23 @@ def test_archives_give_back_what_was_written(spark):
     assert len(index) == len(pages)
 
 
+def test_each_page_has_a_record_whatever_its_id(spark):
+    """Ids that repeat with other payloads, are missing, or are too large for a date."""
+    a, b = "a" * 1200, "b" * 1200
+    pages = [(5, a), (5, "small"), (9, a), (None, a), (7, b), (7, a), (10**14, b), (None, None), (3, a), (3, a), (-4, "x")]
+    df = spark.createDataFrame([(k, f"http://h/{i}", t) for i, (k, t) in enumerate(pages)], "page_id long, url string, html string")
+    archive = warc.write_archive(df, new_folder(spark), F.timestamp_seconds(F.pmod("page_id", F.lit(1 << 37))))
+    got = {r.url: r for r in warc.capture_index(warc.read_archive(spark, archive)).collect()}
+    refers = [9, None, None, 9, 10**14, 9, None, None, 9, 9, None]
+    assert len(got) == len(pages)
+    for i, ((k, t), of) in enumerate(zip(pages, refers)):
+        r = got[f"http://h/{i}"]
+        assert (r.page_id, r.refers_to, r.record_type) == (k, of, "response" if of is None else "revisit")
+        assert r.payload_digest == hashlib.sha1((t or "").encode()).hexdigest()
+    none = warc.write_archive(df.where("false"), new_folder(spark), F.current_timestamp())
+    assert warc.capture_index(warc.read_archive(spark, none)).count() == 0
+
+
 def test_loser_tree_merges_runs():
     pick = random.Random(4)
     for _ in range(300):
