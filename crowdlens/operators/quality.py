@@ -26,26 +26,31 @@ def response_health(responses: DataFrame) -> DataFrame:
     return health_counts(classify(responses))
 
 
-def health_counts(decoded: DataFrame) -> DataFrame:
-    """Health counts from decoded responses (``source, collected_at, http_status, ok``)."""
-    c = decoded
+def health_counts(decoded: DataFrame, windowed: bool = False) -> DataFrame:
+    """Health counts from decoded responses (``source, collected_at, http_status, ok``).
+
+    ``windowed`` groups by event-time windows, which tell a stream when an hour is complete.
+    """
     status = F.col("http_status")
     cls = (F.when(status.isNull(), "transport")
            .when(status.between(400, 499), "client")
            .when(status >= 500, "server")
            .when(~F.col("ok"), "payload")
            .otherwise("ok"))
-    g = (c.select("source", utc_date(F.col("collected_at")).alias("collected_date"),
-                  utc_hour(F.col("collected_at")).alias("collected_hour"), cls.alias("cls"))
-         .groupBy("source", "collected_date", "collected_hour")
-         .agg(F.count(F.lit(1)).alias("total"),
-              F.count_if(F.col("cls") == "ok").alias("ok"),
-              F.count_if(F.col("cls") == "client").alias("client_errors"),
-              F.count_if(F.col("cls") == "server").alias("server_errors"),
-              F.count_if(F.col("cls") == "transport").alias("transport_errors"),
-              F.count_if(F.col("cls") == "payload").alias("payload_errors")))
-    return g.select("source", "collected_date", F.col("collected_hour").cast("int").alias("collected_hour"),
-                    "total", "ok", "client_errors", "server_errors", "transport_errors", "payload_errors",
+    at = F.col("window.start") if windowed else F.col("collected_at")
+    hour = [utc_date(at).alias("collected_date"), utc_hour(at).cast("int").alias("collected_hour")]
+    if windowed:
+        groups = decoded.select("source", "collected_at", cls.alias("cls")).groupBy("source", F.window("collected_at", "1 hour"))
+    else:
+        groups = decoded.select("source", *hour, cls.alias("cls")).groupBy("source", "collected_date", "collected_hour")
+        hour = ["collected_date", "collected_hour"]
+    g = groups.agg(F.count(F.lit(1)).alias("total"),
+                   F.count_if(F.col("cls") == "ok").alias("ok"),
+                   F.count_if(F.col("cls") == "client").alias("client_errors"),
+                   F.count_if(F.col("cls") == "server").alias("server_errors"),
+                   F.count_if(F.col("cls") == "transport").alias("transport_errors"),
+                   F.count_if(F.col("cls") == "payload").alias("payload_errors"))
+    return g.select("source", *hour, "total", "ok", "client_errors", "server_errors", "transport_errors", "payload_errors",
                     (F.col("total") - F.col("ok")).alias("failures"),
                     ((F.col("total") - F.col("ok")) / F.col("total")).alias("failure_rate"))
 

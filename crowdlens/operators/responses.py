@@ -87,20 +87,25 @@ def error_text(status: Column | None = None, body: Column | None = None,
             .otherwise(F.lit("unexpected payload")))
 
 
+def judge(responses: DataFrame) -> DataFrame:
+    """Add ``ok`` and ``error`` (NULL on successes); landed copies stay, so streams can use it too.
+
+    Objects with repeated keys are valid JSON; the session is set to read them so.
+    """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    ok = success()
+    return responses.select("run_id", "source", "name", "collected_at", "http_status", "body",
+                            ok.alias("ok"), F.when(~ok, error_text()).alias("error"))
+
+
 def classify(responses: DataFrame) -> DataFrame:
     """Add ``ok`` and ``error`` (NULL on successes) and drop landed copies.
 
     The outcome is computed before the dedupe (copies are identical rows, so
     it is the same either way): jobs that only count outcomes then shuffle
     keys and flags, and the response bodies never leave the scan.
-
-    Objects with repeated keys are valid JSON; the session is set to read them so.
     """
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    ok = success()
-    flagged = responses.select("run_id", "source", "name", "collected_at", "http_status", "body",
-                               ok.alias("ok"), F.when(~ok, error_text()).alias("error"))
-    return distinct_responses(flagged)
+    return distinct_responses(judge(responses))
 
 
 def response_errors(responses: DataFrame) -> DataFrame:

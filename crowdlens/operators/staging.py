@@ -180,18 +180,37 @@ def hourly_population(staged: DataFrame, areas: DataFrame,
     the smaller position.  Event time is the observation time, else the
     collection time; the local calendar is UTC+``offset_hours``.
     """
-    event = F.coalesce(F.col("observed_at"), F.col("collected_at"))
-    rows = (staged.where(F.col("area_id").isNotNull())
-            .withColumn("event_time", event)
-            .withColumn("_local", local_clock(F.col("event_time"), offset_hours))
-            .withColumn("base_date", F.to_date("_local"))
-            .withColumn("base_hour", F.hour("_local").cast("bigint")))
-    payload = ["event_time", "area_name", "congestion_level", "congestion_message", *COUNT_COLUMNS]
-    order = F.struct((-F.unix_micros("event_time")).alias("t"), (-F.unix_micros("collected_at")).alias("c"),
-                     "run_id", "position")
-    latest = (rows.groupBy("area_id", "base_date", "base_hour")
-              .agg(F.min_by(F.struct(*payload), order).alias("r"))
-              .select("area_id", "base_date", "base_hour", *[F.col(f"r.{c}").alias(c) for c in payload]))
+    local = local_clock(F.col("event_time"), offset_hours)
+    rows = (timed_rows(staged).withColumn("base_date", F.to_date(local))
+            .withColumn("base_hour", F.hour(local).cast("bigint")))
+    return locate_hours(latest_snapshots(rows, ["area_id", "base_date", "base_hour"]), areas, loaded_at)
+
+
+def timed_rows(staged: DataFrame) -> DataFrame:
+    """Staged rows of a known area with their event time: the observation time, else the collection time."""
+    return (staged.where(F.col("area_id").isNotNull())
+            .withColumn("event_time", F.coalesce(F.col("observed_at"), F.col("collected_at"))))
+
+
+SNAPSHOT_COLUMNS = ["event_time", "collected_at", "run_id", "position", "area_name", "congestion_level",
+                    "congestion_message", *COUNT_COLUMNS]
+
+
+def snapshot_order(event_time: str = "event_time") -> Column:
+    """Of two snapshots of an area's hour, the one with the smaller value counts."""
+    return F.struct((-F.unix_micros(event_time)).alias("t"), (-F.unix_micros("collected_at")).alias("c"),
+                    "run_id", "position")
+
+
+def latest_snapshots(rows: DataFrame, by: list[str]) -> DataFrame:
+    """The snapshot that counts for each group of timed rows."""
+    return (rows.groupBy(*by).agg(F.min_by(F.struct(*SNAPSHOT_COLUMNS), snapshot_order()).alias("r"))
+            .select(*by, *[F.col(f"r.{c}").alias(c) for c in SNAPSHOT_COLUMNS]))
+
+
+def locate_hours(latest: DataFrame, areas: DataFrame, loaded_at: _dt.datetime | Column | None = None,
+                 keep: tuple[str, ...] = ()) -> DataFrame:
+    """Hourly fact rows from the latest snapshots, with the area master's names and points."""
     area_point = point(F.col("a_lng"), F.col("a_lat"))
     located = areas.select("area_id", strip_space(F.col("area_name")).alias("a_name"),
                            F.col("lat").alias("a_lat"), F.col("lng").alias("a_lng"))
@@ -208,7 +227,7 @@ def hourly_population(staged: DataFrame, areas: DataFrame,
         F.lit(POPULATION_RAW_SOURCE).alias("source"),
         "congestion_level", "congestion_message", *COUNT_COLUMNS,
         F.when(is_usable(area_point), area_point).alias("geom"),
-        loaded.alias("loaded_at"))
+        loaded.alias("loaded_at"), *keep)
 
 
 DEFAULT_PRIORITY = ("seoul_citydata_ppltn", "telco_grid", "sensor_counter")

@@ -1,98 +1,103 @@
-"""Streaming jobs over the landed responses: each runs (or resumes) the
-streaming ingest until it has caught up, then reads the table it owns."""
+"""Streaming jobs over the landed responses: each runs (or resumes) until it has caught up, replays what came
+too late for the stream, and returns the table it keeps.
+
+Each job keeps its tables and its checkpoint together in a folder of its own, so jobs over the same
+responses never share files.  With a ``lake`` the folder is the job's lasting one there, and a second call
+resumes from its checkpoint; without one, each call starts afresh in a new folder.
+"""
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdlens.operators import popularity as pop
-from crowdlens.operators.quality import response_health
+from crowdlens.operators import responses as R
+from crowdlens.operators import staging as S
 from crowdlens.session import lake_root
-from crowdlens.sources.tables import read_table, table_path
-from crowdlens.streaming.incremental import IncrementalIngest, run, stream_root
-
+from crowdlens.sources.tables import SCHEMAS, read_table, table_path
+from crowdlens.streaming import event_time as E
+from crowdlens.streaming import incremental
+from crowdlens.streaming.landing import read_landing
+from crowdlens.streaming.mart import PlaceMart
 
-def caught_up(spark: SparkSession, root: str, job: str, lake: str | None = None, delay_minutes: int = 30,
-              max_files_per_trigger: int | None = None) -> IncrementalIngest:
-    """Run the stream over ``root``'s responses until caught up, replay late rows and close all hours.
 
-    Each job keeps its tables and its checkpoint together in a folder of its own,
-    so jobs over the same responses never share files.  With a ``lake`` the
-    folder is the job's lasting one there, and a second call resumes from its
-    checkpoint; without one, each call starts afresh in a new folder.
-    """
-    landing = table_path(root, "responses")
+def _folder(spark: SparkSession, landing: str, job: str, lake: str | None) -> str:
     base = f"{lake.rstrip('/')}/{job}" if lake else f"{lake_root(spark)}/{job}/{uuid.uuid4().hex}"
-    out = stream_root(base, landing)
-    ingest, query = run(spark, landing, out, f"{out}/_checkpoint", read_table(spark, root, "dim_place"),
-                        read_table(spark, root, "dim_area"), delay_minutes,
-                        max_files_per_trigger=max_files_per_trigger)
-    query.awaitTermination()
-    ingest.replay_late_rows()
-    ingest.finish()
-    return ingest
-
-
-def _or_empty(spark: SparkSession, rows: DataFrame | None, schema: str) -> DataFrame:
-    """The table's rows in the schema's order; none while the stream has written none."""
-    empty = spark.createDataFrame([], schema)
-    return empty if rows is None else rows.select(*empty.columns)
+    return f"{base}/stream_{hashlib.sha1(landing.encode()).hexdigest()[:12]}"
 
 
 def ingest_stream(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """One row per distinct landed response with its outcome and error text."""
-    ingest = caught_up(spark, root, "ingest_stream", lake)
-    return _or_empty(spark, ingest.read_batches("outcomes"),
-                     "run_id string, source string, name string, collected_at timestamp, outcome string, error string")
+    landing = table_path(root, "responses")
+    out = _folder(spark, landing, "ingest_stream", lake)
+    ingest, query = incremental.run(spark, landing, out, f"{out}/_checkpoint")
+    query.awaitTermination()
+    found = ingest.outcomes()
+    return found if found is not None else spark.createDataFrame(
+        [], "run_id string, source string, name string, collected_at timestamp, outcome string, error string")
 
 
 def response_health_stream(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
-    """Fetch health per source and hour, as the stream published it."""
-    ingest = caught_up(spark, root, "response_health_stream", lake)
-    health = ingest.read_published("response_health")
-    return response_health(read_table(spark, root, "responses").limit(0)) if health is None else health
+    """Fetch health per source and hour."""
+    landing = table_path(root, "responses")
+    table, query = E.health_stream(read_landing(spark, landing), _folder(spark, landing, "response_health_stream", lake))
+    query.awaitTermination()
+    table.replay(E.fetch_health(R.classify(read_table(spark, root, "responses"))))
+    return table.rows()
 
 
 def clean_population_stream(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """The cleaned population rows, one per area and observation time."""
-    ingest = caught_up(spark, root, "clean_population_stream", lake)
-    return _or_empty(spark, ingest.read_published("clean_population"),
-                     "area_id string, event_time timestamp, run_id string, collected_at timestamp, position int, "
-                     "area_name string, congestion_level string, population_total bigint, max_population bigint, "
-                     "min_population bigint")
+    landing = table_path(root, "responses")
+    table, query = E.clean_stream(read_landing(spark, landing), _folder(spark, landing, "clean_population_stream", lake))
+    query.awaitTermination()
+    table.replay(E.clean_population(E.population_rows(read_table(spark, root, "responses"))))
+    return table.rows().select(*E.CLEAN_KEY, *E.CLEAN_COLUMNS)
 
 
-_HOURLY = ("area_id string, base_date date, base_hour bigint, base_time timestamp, area_name string, source string, "
-           "population_total bigint, max_population bigint, geom struct<lng:double,lat:double>, loaded_at timestamp")
+def _batch_hours(spark: SparkSession, root: str, responses: DataFrame) -> DataFrame:
+    return E.hourly_facts(E.population_rows(responses), read_table(spark, root, "dim_area"))
 
 
 def hourly_population_stream(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
-    """The hourly population fact, as the stream published it."""
-    ingest = caught_up(spark, root, "hourly_population_stream", lake)
-    return _or_empty(spark, ingest.read_published("fact_population_hourly"), _HOURLY)
+    """The hourly population fact."""
+    landing = table_path(root, "responses")
+    folder = _folder(spark, landing, "hourly_population_stream", lake)
+    table, query = E.hourly_stream(read_landing(spark, landing), folder, read_table(spark, root, "dim_area"))
+    query.awaitTermination()
+    table.replay(_batch_hours(spark, root, read_table(spark, root, "responses")))
+    return table.rows().select(*S.FACT_COLUMNS)
 
 
 def mart_refresh_stream(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
-    """The popularity mart, as the stream published it."""
-    ingest = caught_up(spark, root, "mart_refresh_stream", lake)
-    mart = ingest.read_published("popularity_mart")
-    if mart is None:  # no hour reached any place
-        facts = read_table(spark, root, "fact_population_hourly").limit(0)
-        mart = pop.popularity_mart(read_table(spark, root, "dim_place").limit(0), facts)
-    return mart.select(*pop.MART_COLUMNS)
-
-
-def late_row_replay(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
-    """Hourly fact rows re-emitted for hours that received rows behind the watermark."""
-    ingest = caught_up(spark, root, "late_row_replay", lake)
-    late = ingest.read_batches("late_population")
-    fact = ingest.read_published("fact_population_hourly")
-    if late is None or fact is None:
-        return spark.createDataFrame([], _HOURLY) if fact is None else fact.limit(0)
-    local = F.from_utc_timestamp(F.coalesce(F.col("observed_at"), F.col("collected_at")), "+09:00")
-    hours = late.select("area_id", F.to_date(local).alias("base_date"),
-                        F.hour(local).cast("bigint").alias("base_hour")).distinct()
-    return fact.join(hours, ["area_id", "base_date", "base_hour"], "left_semi")
+    """The popularity mart, refreshed for the places around each hour that closes."""
+    landing = table_path(root, "responses")
+    folder = _folder(spark, landing, "mart_refresh_stream", lake)
+    mart = PlaceMart(spark, f"{folder}/popularity_mart", read_table(spark, root, "dim_place"))
+    table, query = E.hourly_stream(read_landing(spark, landing), folder, read_table(spark, root, "dim_area"), then=mart.refresh)
+    query.awaitTermination()
+    mart.refresh(table, table.replay(_batch_hours(spark, root, read_table(spark, root, "responses"))))
+    return mart.rows()
+
+
+def replay_late_rows(spark: SparkSession, root: str, landing: str, lake: str | None = None,
+                     max_files_per_trigger: int = 1) -> DataFrame:
+    """The hours that population rows behind the watermark changed, as emitted again.
+
+    ``landing`` is a folder of response files, streamed a few at a time; ``root`` holds the masters.  The mart is
+    refreshed for these hours too.  Hours that are still open are left to the stream.
+    """
+    folder = _folder(spark, landing, "late_row_replay", lake)
+    mart = PlaceMart(spark, f"{folder}/popularity_mart", read_table(spark, root, "dim_place"))
+    landed = read_landing(spark, landing, max_files_per_trigger)
+    table, query = E.hourly_stream(landed, folder, read_table(spark, root, "dim_area"), then=mart.refresh)
+    query.awaitTermination()
+    progress = query.lastProgress
+    if progress is not None:
+        hours = _batch_hours(spark, root, spark.read.schema(SCHEMAS["responses"]).parquet(landing))
+        closed = F.window("base_time", "1 hour").end <= F.to_timestamp(F.lit(progress["eventTime"]["watermark"]))
+        mart.refresh(table, table.replay(hours.where(closed)))
+    return table.replayed().select(*S.FACT_COLUMNS)

@@ -15,6 +15,7 @@ import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def _fs(spark: SparkSession, path: str):
@@ -82,50 +83,30 @@ def read_current(spark: SparkSession, table_dir: str, schema=None, columns: list
     return df.select(*columns) if columns else df
 
 
-def publish_dates(df: DataFrame, table_dir: str, date_col: str) -> list[str]:
-    """Replace the given dates of a date-partitioned table, one version per date.
+def publish_parts(df: DataFrame, table_dir: str, part: str, parts: list[int]) -> None:
+    """Replace the given ``parts`` of a table in one step; all other parts stay where they are.
 
-    ``df`` holds every row of each date it contains.  It is written once into a
-    hidden staging folder, then each date's files move to
-    ``<table>/<date_col>=<d>/v=<stamp>`` and get a ``_SUCCESS`` marker, so a
-    reader switches each date in one step and a refresh rewrites only the
-    dates it touched.  Returns the new version folders.
+    ``df`` holds every row of these parts, told apart by its whole-number column ``part``.  The rows go to a
+    new folder, and a new version of the table's list of parts, of one row each, then points there.
+    Readers follow the newest complete list, so they never see some parts new and some old.
     """
     spark = df.sparkSession
-    stamp = new_version_path(table_dir).rsplit("/", 1)[1][2:]
-    staging = f"{table_dir.rstrip('/')}/_staging/v={stamp}"
-    df.write.mode("errorifexists").partitionBy(date_col).parquet(staging)
-    fs, jstaging = _fs(spark, staging)
-    jvm = spark.sparkContext._jvm
-    out = []
-    for status in fs.listStatus(jstaging):
-        name = status.getPath().getName()
-        if not status.isDirectory() or not name.startswith(f"{date_col}="):
-            continue
-        target = jvm.org.apache.hadoop.fs.Path(f"{table_dir.rstrip('/')}/{name}/v={stamp}")
-        fs.mkdirs(target.getParent())
-        if not fs.rename(status.getPath(), target):
-            raise OSError(f"could not publish {target}")
-        fs.create(jvm.org.apache.hadoop.fs.Path(target, "_SUCCESS"), True).close()
-        out.append(target.toString())
-    return out
-
-
-def read_dates(spark: SparkSession, table_dir: str, date_col: str) -> DataFrame | None:
-    """The newest committed version of every date of a table written by ``publish_dates``."""
-    fs, jpath = _fs(spark, table_dir)
-    if not fs.exists(jpath):
-        return None
-    jvm = spark.sparkContext._jvm
-    paths = []
-    for status in fs.listStatus(jpath):
-        if not status.isDirectory() or not status.getPath().getName().startswith(f"{date_col}="):
-            continue
-        committed = [v.getPath() for v in fs.listStatus(status.getPath())
-                     if v.isDirectory() and v.getPath().getName().startswith("v=")
-                     and fs.exists(jvm.org.apache.hadoop.fs.Path(v.getPath(), "_SUCCESS"))]
-        if committed:
-            paths.append(max(committed, key=lambda p: p.getName()).toString())
-    if not paths:
-        return None
-    return spark.read.option("basePath", table_dir).parquet(*paths).drop("v")
+    path = publish(df, f"{table_dir}/rows", partition_by=[part], rebalance_by=[part])
+    fs, jpath = _fs(spark, path)
+    written = {int(s.getPath().getName().split("=")[1]): s.getPath().toString()
+               for s in fs.listStatus(jpath) if s.isDirectory()}
+    kept = {k: v for k, v in list_parts(spark, table_dir).items() if k not in parts}
+    publish(spark.createDataFrame(list((kept | written).items()), "part int, path string").coalesce(1), f"{table_dir}/parts")
+
+
+def list_parts(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """The folder that holds each part of a table written by ``publish_parts``."""
+    version = current_version(spark, f"{table_dir}/parts")
+    rows = [] if version is None else spark.read.schema("part int, path string").parquet(version).collect()
+    return {r.part: r.path for r in rows}
+
+
+def read_parts(spark: SparkSession, table_dir: str, schema: T.StructType, parts: list[int] | None = None) -> DataFrame:
+    """The table's current rows, or those of the given ``parts``."""
+    paths = [v for k, v in list_parts(spark, table_dir).items() if parts is None or k in parts]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)

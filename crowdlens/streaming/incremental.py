@@ -1,389 +1,77 @@
-"""Incremental collection as Structured Streaming.
+"""Collection as a stream: landed responses become raw tables, archived payloads and a list of errors.
 
-Landed responses are read as a file stream.  Each micro-batch goes through
-``foreachBatch``:
-
-1. decode the batch and drop responses an earlier batch already ingested
-   (anti-join on the response key against the outcome table, pruned to the
-   batch's collection dates);
-2. write the batch's outcomes, raw place and population rows and staged
-   population rows into folders named by batch id, replacing any earlier
-   attempt of the same batch, and each payload to the archive under its object
-   key, so a retried batch is idempotent;
-3. refresh the derived tables for just the keys the batch touched: fetch
-   health for its hours, clean population rows for its areas and observation
-   times, the hourly fact for its areas and hours, and the mart for every
-   place within reach of an hour that changed.  Each refresh publishes a new
-   version of the table, which readers pick up atomically.
-
-Watermarks follow Spark's rule: the watermark of a batch is the largest event
-time of the earlier batches minus the allowed delay.  Published health and
-hourly tables hold closed hours only (hours whose end the watermark passed);
-open hours wait in a pending table.  Population rows behind the watermark skip
-the stream and land in a replay table; ``replay_late_rows`` merges them later
-and re-emits their hours and mart rows.  ``finish`` closes every hour at the end
-of a run-until-caught-up job.
+Each micro-batch decodes its responses once and stores them; every other output is read from there.
+Responses that an earlier batch has decoded are dropped by comparing keys on the batch's collection dates
+only.  All outputs of a batch lie in folders named by its id, or under the payload's own object key, so a
+batch that is tried again replaces what it had written.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-import hashlib
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from crowdlens.functions.clock import local_clock, utc_clock, utc_date
-from crowdlens.functions.geo import is_usable
-from crowdlens.operators import popularity as pop
-from crowdlens.operators.quality import health_counts
+from crowdlens.functions.clock import utc_date
 from crowdlens.operators import responses as R
-from crowdlens.operators import staging as S
 from crowdlens.sources import archive as A
-from crowdlens.sources.tables import SCHEMAS
-from crowdlens.sources.versions import current_version, publish, publish_dates, read_dates
-
-KEY = R.RESPONSE_KEY
-HEALTH_KEY = ["source", "collected_date", "collected_hour"]
-HOUR_KEY = ["area_id", "base_date", "base_hour"]
-CLEAN_KEY = ["area_id", "event_time"]
-# Tables published one date at a time, so a refresh rewrites only touched dates.
-PER_DATE_TABLES = {"fact_population_hourly": "base_date"}
-CLEAN_COLUMNS = ["run_id", "collected_at", "position", "area_name", "congestion_level", "population_total",
-                 "max_population", "min_population"]
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def read_landing(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the landed responses under ``path`` (a folder, or a single file)."""
-    fs, jpath = _fs(spark, path)
-    reader = spark.readStream.schema(SCHEMAS["responses"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if fs.exists(jpath) and not fs.getFileStatus(jpath).isDirectory():
-        reader = reader.option("pathGlobFilter", jpath.getName())
-        return reader.parquet(jpath.getParent().toString())
-    return reader.parquet(path)
-
-
-def stream_root(lake: str, source_path: str) -> str:
-    """Output folder of the streaming tables for one landing location."""
-    digest = hashlib.sha1(source_path.encode("utf-8")).hexdigest()[:12]
-    return f"{lake.rstrip('/')}/stream_{digest}"
-
-
-def event_time() -> Column:
-    return F.coalesce(F.col("observed_at"), F.col("collected_at"))
+from crowdlens.streaming.landing import filesystem, read_landing, start
 
+DECODED = "decoded_responses"
+ERRORS = "response_errors"
 
-def _local_hour_end(base_date: Column, base_hour: Column) -> Column:
-    """The instant at which local (UTC+9) hour ``base_hour`` of ``base_date`` ends."""
-    start_utc_clock = (F.to_timestamp(base_date) + F.make_dt_interval(F.lit(0), base_hour.cast("int"))
-                       - F.make_dt_interval(F.lit(0), F.lit(9)))
-    end_utc_clock = start_utc_clock + F.make_dt_interval(F.lit(0), F.lit(1))
-    return F.from_utc_timestamp(end_utc_clock, F.current_timezone())
 
+class ResponseIngest:
+    """The tables that one streaming ingest maintains below ``root``."""
 
-def _utc_hour_end(collected_date: Column, collected_hour: Column) -> Column:
-    end_utc_clock = F.to_timestamp(collected_date) + F.make_dt_interval(F.lit(0), collected_hour.cast("int") + 1)
-    return F.from_utc_timestamp(end_utc_clock, F.current_timezone())
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
 
-
-def health_from_outcomes(outcomes: DataFrame) -> DataFrame:
-    """Fetch health per source and UTC hour from the outcome table."""
-    return health_counts(outcomes.withColumn("ok", F.col("outcome") == "ok"))
-
-
-def _local_hours(rows: DataFrame) -> DataFrame:
-    local = local_clock(F.col("event_time"))
-    return rows.select("area_id", F.to_date(local).alias("base_date"),
-                       F.hour(local).cast("bigint").alias("base_hour")).distinct()
-
-
-def _mark_closed(fresh: DataFrame, closed: Column, old: DataFrame | None, key: list[str]) -> DataFrame:
-    """Add ``_closed``: the hour has ended, or was published before and so stays published."""
-    if old is None:
-        return fresh.withColumn("_closed", closed)
-    before = old.select(*key, F.lit(True).alias("_before")).distinct()
-    return (fresh.join(before, key, "left")
-            .withColumn("_closed", closed | F.coalesce(F.col("_before"), F.lit(False))).drop("_before"))
-
-
-class IncrementalIngest:
-    """The tables one streaming ingest maintains below ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str, places: DataFrame | None = None,
-                 areas: DataFrame | None = None, delay_minutes: int = 30, radius_m: float = 500.0):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.places = places
-        self.areas = areas
-        self.delay = _dt.timedelta(minutes=delay_minutes)
-        self.radius_m = radius_m
-
-    # ---- storage -------------------------------------------------------------
-    def batch_dir(self, table: str) -> str:
-        return f"{self.root}/{table}"
-
-    def published(self, table: str) -> str:
-        return f"{self.root}/published/{table}"
-
-    def read_batches(self, table: str) -> DataFrame | None:
+    def read(self, table: str) -> DataFrame | None:
         """All batches of a table, or None while no batch has written a row."""
-        fs, jpath = _fs(self.spark, self.batch_dir(table))
+        path = f"{self.root}/{table}"
+        fs, jpath = filesystem(self.spark, path)
         if not fs.exists(jpath):
             return None
         try:
-            return self.spark.read.option("basePath", self.batch_dir(table)).parquet(self.batch_dir(table))
+            return self.spark.read.option("basePath", path).parquet(path)
         except AnalysisException:
             # Only empty batches so far: partitioned writes of no rows leave no files.
             return None
 
-    def read_published(self, table: str) -> DataFrame | None:
-        if table in PER_DATE_TABLES:
-            return read_dates(self.spark, self.published(table), PER_DATE_TABLES[table])
-        version = current_version(self.spark, self.published(table))
-        if version is None:
-            return None
-        try:
-            return self.spark.read.parquet(version)
-        except AnalysisException:
-            # A partitioned table without rows has no files to take a schema from.
-            return None
-
-    def _write_batch(self, df: DataFrame, table: str, batch_id: int, partition_by: str | None = None) -> None:
-        """Write one batch's rows, replacing an earlier attempt of the same batch.
-
-        Partitioning by a date inside the batch folder lets later refreshes
-        read only the dates they touch.
-        """
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(f"{self.batch_dir(table)}/batch_id={batch_id}")
-
-    # ---- watermarks ------------------------------------------------------------
-    def _max(self, column: str, before_batch: int | None) -> _dt.datetime | None:
-        """Largest event time over the batches so far, from one summary row per batch."""
-        marks = self.read_batches("marks")
-        if marks is None:
-            return None
-        if before_batch is not None:
-            marks = marks.where(F.col("batch_id") < before_batch)
-        return marks.agg(F.max(column)).first()[0]
-
-    def response_watermark(self, before_batch: int | None = None) -> _dt.datetime | None:
-        latest = self._max("max_collected_at", before_batch)
-        return None if latest is None else latest - self.delay
+    def outcomes(self) -> DataFrame | None:
+        """One row per distinct response: ``ok``, or ``error`` with its text."""
+        decoded = self.read(DECODED)
+        return None if decoded is None else decoded.select(
+            *R.RESPONSE_KEY, F.when(F.col("ok"), "ok").otherwise("error").alias("outcome"), "error")
 
-    def population_watermark(self, before_batch: int | None = None) -> _dt.datetime | None:
-        latest = self._max("max_event_time", before_batch)
-        return None if latest is None else latest - self.delay
+    def _write(self, df: DataFrame, table: str, batch_id: int) -> None:
+        """Write one batch's rows by collection date, in place of an earlier attempt."""
+        df.write.mode("overwrite").partitionBy("collected_date").parquet(f"{self.root}/{table}/batch_id={batch_id}")
 
-    # ---- one micro-batch ---------------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        population_wm = self.population_watermark(batch_id)
-        classified = R.classify(batch).withColumn("collected_date", utc_date(F.col("collected_at")))
-        seen = self.read_batches("outcomes")
+        fresh = R.classify(batch).withColumn("collected_date", utc_date(F.col("collected_at")))
+        seen = self.read(DECODED)
         if seen is not None:
-            dates = [r[0] for r in classified.select("collected_date").distinct().collect()]
-            earlier = (seen.where((F.col("batch_id") != batch_id) & F.col("collected_date").isin(dates))
-                       .select(*KEY))
-            classified = classified.join(earlier, KEY, "left_anti")
-        classified = classified.persist()
-        try:
-            outcomes = classified.select(
-                *KEY, F.when(F.col("ok"), "ok").otherwise("error").alias("outcome"), "error", "http_status",
-                "collected_date")
-            self._write_batch(outcomes, "outcomes", batch_id, "collected_date")
-            self._write_batch(R.place_search_raw(classified), "google_places_raw", batch_id)
-            self._write_batch(R.population_raw(classified), "seoul_realtime_population", batch_id)
-            # One document per key: a retried batch rewrites the same files.
-            A.write_documents(R.archive_rows(classified), f"{self.root}/archive")
-            staged = S.stage_population(classified).where(F.col("area_id").isNotNull())
-            staged = (staged.withColumn("event_time", event_time())
-                      .withColumn("base_date", F.to_date(local_clock(F.col("event_time")))).persist())
-            late = F.lit(False) if population_wm is None else F.col("event_time") < F.lit(population_wm)
-            self._write_batch(staged.where(late).drop("event_time"), "late_population", batch_id, "base_date")
-            self._write_batch(staged.where(~late).drop("event_time"), "stg_population_hourly", batch_id, "base_date")
-            staged.unpersist()
-            touched_hours = (classified.select("source", "collected_date",
-                                               F.hour(utc_clock(F.col("collected_at"))).cast("int")
-                                               .alias("collected_hour")).distinct())
-        finally:
-            classified.unpersist()
-        staged_all = self.read_batches("stg_population_hourly")
-        on_time = None if staged_all is None else staged_all.where(F.col("batch_id") == batch_id)
-        batch_outcomes = self.read_batches("outcomes").where(F.col("batch_id") == batch_id)
-        max_collected = batch_outcomes.agg(F.max("collected_at")).first()[0]
-        max_event = None if on_time is None else on_time.agg(F.max(event_time())).first()[0]
-        marks = self.spark.createDataFrame([(max_collected, max_event)],
-                                           "max_collected_at timestamp, max_event_time timestamp")
-        self._write_batch(marks, "marks", batch_id)
-        self.refresh_health(touched_hours, self.response_watermark())
-        if on_time is not None:
-            self.refresh_population(on_time.withColumn("event_time", event_time()), self.population_watermark())
-
-    # ---- fetch health ----------------------------------------------------------------
-    def refresh_health(self, touched: DataFrame, watermark: _dt.datetime | None, close_all: bool = False) -> None:
-        """Recompute health for the touched hours; publish closed hours, hold open ones."""
-        outcomes = self.read_batches("outcomes")
-        pending = self.read_published("response_health_pending")
-        keys = touched.select(*HEALTH_KEY)
-        if pending is not None:
-            keys = keys.unionByName(pending.select(*HEALTH_KEY)).distinct()
-        keys = keys.persist()
-        dates = [r[0] for r in keys.select("collected_date").distinct().collect()]
-        fresh = (health_from_outcomes(outcomes.where(F.col("collected_date").isin(dates)))
-                 .join(keys, HEALTH_KEY, "left_semi"))
-        closed = F.lit(True) if close_all or watermark is None else \
-            _utc_hour_end(F.col("collected_date"), F.col("collected_hour")) <= F.lit(watermark)
-        old = self.read_published("response_health")
-        fresh = _mark_closed(fresh, closed, old, HEALTH_KEY).persist()
-        emitted = fresh.where("_closed").drop("_closed")
-        if old is not None:
-            emitted = old.join(keys, HEALTH_KEY, "left_anti").unionByName(emitted)
-        publish(emitted, self.published("response_health"))
-        publish(fresh.where(~F.col("_closed")).drop("_closed"), self.published("response_health_pending"))
-        fresh.unpersist()
-        keys.unpersist()
-
-    # ---- population -----------------------------------------------------------------
-    def refresh_population(self, rows: DataFrame, watermark: _dt.datetime | None, close_all: bool = False) -> None:
-        """Merge staged rows into the clean table and re-emit their hours and mart rows."""
-        self._refresh_clean(rows)
-        if self.areas is not None:
-            self._refresh_hourly(_local_hours(rows), watermark, close_all)
-
-    def _refresh_clean(self, rows: DataFrame) -> None:
-        keys = rows.select(*CLEAN_KEY).distinct()
-        old = self.read_published("clean_population")
-        candidates = rows.select(*CLEAN_KEY, *CLEAN_COLUMNS)
-        if old is not None:
-            candidates = candidates.unionByName(old.join(keys, CLEAN_KEY, "left_semi").select(*CLEAN_KEY, *CLEAN_COLUMNS))
-        best = (candidates.groupBy(*CLEAN_KEY)
-                .agg(F.min_by(F.struct(*CLEAN_COLUMNS), F.struct("collected_at", "run_id", "position")).alias("r"))
-                .select(*CLEAN_KEY, *[F.col(f"r.{c}").alias(c) for c in CLEAN_COLUMNS]))
-        out = best if old is None else old.join(keys, CLEAN_KEY, "left_anti").unionByName(best)
-        publish(out, self.published("clean_population"))
-
-    def _refresh_hourly(self, touched: DataFrame, watermark: _dt.datetime | None, close_all: bool) -> None:
-        pending = self.read_published("fact_population_hourly_pending")
-        keys = touched
-        if pending is not None:
-            keys = keys.unionByName(pending.select(*HOUR_KEY)).distinct()
-        keys = keys.persist()
-        staged_all = self.read_batches("stg_population_hourly")
-        if staged_all is None:
-            keys.unpersist()
-            return
-        dates = [r[0] for r in keys.select("base_date").distinct().collect()]
-        staged = staged_all.where(F.col("base_date").isin(dates)).withColumn("event_time", event_time())
-        local = local_clock(F.col("event_time"))
-        relevant = (staged.withColumn("base_hour", F.hour(local).cast("bigint"))
-                    .join(keys, HOUR_KEY, "left_semi")
-                    .drop("base_date", "base_hour", "event_time", "batch_id"))
-        fresh = S.hourly_population(relevant, self.areas)
-        closed = F.lit(True) if close_all or watermark is None else \
-            _local_hour_end(F.col("base_date"), F.col("base_hour")) <= F.lit(watermark)
-        old = self.read_published("fact_population_hourly")
-        fresh = _mark_closed(fresh, closed, old, HOUR_KEY).persist()
-        emitted_now = fresh.where("_closed").drop("_closed")
-        fact_cols = [c for c in S.FACT_COLUMNS]
-        if old is None:
-            emitted = emitted_now.select(*fact_cols)
-        else:
-            # Only the dates that gain rows are rewritten; each keeps its other hours.
-            changed_dates = emitted_now.select("base_date").distinct()
-            kept = (old.join(changed_dates, "base_date", "left_semi")
-                    .join(keys, HOUR_KEY, "left_anti").select(*fact_cols))
-            emitted = kept.unionByName(emitted_now.select(*fact_cols))
-        publish_dates(emitted.hint("rebalance", "base_date"), self.published("fact_population_hourly"), "base_date")
-        publish(fresh.where(~F.col("_closed")).drop("_closed"), self.published("fact_population_hourly_pending"))
-        if self.places is not None:
-            self._refresh_mart(emitted_now)
-        fresh.unpersist()
-        keys.unpersist()
-
-    def _refresh_mart(self, changed: DataFrame) -> None:
-        """Rescore the full history of every place within reach of a changed hour."""
-        facts = self.read_published("fact_population_hourly")
-        if facts is None:
+            dates = [r[0] for r in batch.select(utc_date(F.col("collected_at"))).distinct().collect()]
+            earlier = seen.where((F.col("batch_id") != batch_id) & F.col("collected_date").isin(dates))
+            fresh = fresh.join(earlier.select(*R.RESPONSE_KEY), R.RESPONSE_KEY, "left_anti")
+        self._write(fresh, DECODED, batch_id)
+        decoded = self.read(DECODED)
+        if decoded is None:
             return
-        master = pop.backfill_geom(self.places)
-        reached = (pop.place_fact_links(master, changed.where(is_usable(F.col("geom"))), self.radius_m)
-                   .select("place_id").distinct())
-        old = self.read_published("popularity_mart")
-        places = master if old is None else master.join(reached, "place_id", "left_semi")
-        fresh = pop.popularity_mart(places, facts, self.radius_m).select(*pop.MART_COLUMNS)
-        out = fresh if old is None else old.select(*pop.MART_COLUMNS).join(reached, "place_id", "left_anti").unionByName(fresh)
-        publish(out, self.published("popularity_mart"), partition_by=["base_date"], rebalance_by=["base_date"],
-                sort_within=["base_date", "place_id", "base_hour"])
-
-    # ---- replay and close --------------------------------------------------------------
-    def replay_late_rows(self) -> int:
-        """Merge rows that missed the watermark and re-emit their hours and mart rows.
-
-        The replayed rows join the staged table under a fresh negative batch id;
-        rows already replayed are skipped.  Returns the number replayed.
-        """
-        late = self.read_batches("late_population")
-        if late is None:
-            return 0
-        staged_all = self.read_batches("stg_population_hourly")
-        replayed = None if staged_all is None else staged_all.where(F.col("batch_id") < 0)
-        todo = late.drop("batch_id")
-        if replayed is not None:
-            todo = todo.join(replayed.drop("batch_id", "base_date"),
-                             ["run_id", "request_name", "collected_at", "position"], "left_anti")
-        todo = todo.persist()
-        n = todo.count()
-        if n:
-            # Replays take fresh negative ids, so no replay overwrites another.
-            lowest = 0 if staged_all is None else (staged_all.agg(F.min("batch_id")).first()[0] or 0)
-            replay_id = min(lowest, 0) - 1
-            self._write_batch(todo, "stg_population_hourly", replay_id, "base_date")
-            rows = self.read_batches("stg_population_hourly").where(F.col("batch_id") == replay_id)
-            self.refresh_population(rows.withColumn("event_time", event_time()), self.population_watermark())
-        todo.unpersist()
-        return n
-
-    def finish(self) -> None:
-        """Close every hour still pending (end of a run-until-caught-up job)."""
-        outcomes = self.read_batches("outcomes")
-        if outcomes is None:
-            return
-        none = outcomes.select("source", "collected_date",
-                               F.hour(utc_clock(F.col("collected_at"))).cast("int").alias("collected_hour")).limit(0)
-        self.refresh_health(none, None, close_all=True)
-        if self.areas is not None:
-            self._refresh_hourly(none.select(F.lit(None).cast("string").alias("area_id"),
-                                             F.lit(None).cast("date").alias("base_date"),
-                                             F.lit(None).cast("bigint").alias("base_hour")).limit(0),
-                                 None, close_all=True)
-
-
-def run(spark: SparkSession, landing: str, root: str, checkpoint: str, places: DataFrame | None = None,
-        areas: DataFrame | None = None, delay_minutes: int = 30, trigger: str = "available_now",
-        max_files_per_trigger: int | None = None):
-    """Start the streaming ingest over ``landing``; returns ``(ingest, query)``.
-
-    ``trigger`` is ``available_now`` (process everything landed, then stop) or a
-    processing-time interval such as ``"10 minutes"`` for a job that keeps
-    running.  Progress lives in ``checkpoint``, so a stopped job resumes where
-    it left off.
-    """
-    ingest = IncrementalIngest(spark, root, places, areas, delay_minutes)
-    writer = (read_landing(spark, landing, max_files_per_trigger).writeStream
-              .foreachBatch(ingest.process).option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if trigger == "available_now" else writer.trigger(processingTime=trigger)
-    query = writer.start()
-    return ingest, query
+        decoded = decoded.where(F.col("batch_id") == batch_id)
+        self._write(R.place_search_raw(decoded), "google_places_raw", batch_id)
+        self._write(R.population_raw(decoded), "seoul_realtime_population", batch_id)
+        errors = decoded.where(~F.col("ok")).select(*R.RESPONSE_KEY, "http_status", "error", "collected_date")
+        self._write(errors, ERRORS, batch_id)
+        # One document per key: a batch tried again rewrites the same files.
+        A.write_documents(R.archive_rows(decoded), f"{self.root}/archive")
+
+
+def run(spark: SparkSession, landing: str, root: str, checkpoint: str, every: str | None = None,
+        max_files_per_trigger: int | None = None) -> tuple[ResponseIngest, StreamingQuery]:
+    """Start the ingest over ``landing``: all that has landed, then stop; or ``every`` so often, such as "10 minutes"."""
+    ingest = ResponseIngest(spark, root)
+    return ingest, start(read_landing(spark, landing, max_files_per_trigger), ingest.process, checkpoint, every)

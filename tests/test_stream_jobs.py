@@ -4,11 +4,11 @@ import datetime as dt
 import json
 import os
 import tempfile
+import time
 from concurrent.futures import ThreadPoolExecutor
 
 from crowdlens.plans import ingest, streams
 from crowdlens.sources.tables import SCHEMAS, read_table
-from crowdlens.streaming.incremental import run
 
 
 def _root():
@@ -26,28 +26,26 @@ def test_two_jobs_run_side_by_side_on_one_lake(spark):
     assert streams.ingest_stream(spark, _root(), lake).count() == n  # resumes and finds nothing new
 
 
-def _poll(area, minute, total):
-    """One made-up population response of an area, observed at 12:``minute`` UTC."""
-    at = dt.datetime(2026, 3, 2, 12, minute)
+def _poll(area, hour, minute, total):
+    """One made-up population response of an area, observed at ``hour``:``minute`` UTC."""
+    at = dt.datetime(2026, 3, 2, hour, minute, tzinfo=dt.timezone.utc)
     row = {"area_id": area, "area_name": area, "observed_at": f"{at:%Y-%m-%dT%H:%M:00Z}", "population_total": str(total)}
-    return ("r", "seoul_population", f"{area}{minute}", at, 200, json.dumps({"rows": [row]}), None)
+    return ("r", "seoul_population", f"{area}{hour}{minute}", at, 200, json.dumps({"rows": [row]}), None)
 
 
-def test_late_first_row_of_an_open_hour_is_published(spark):
+def test_late_rows_are_emitted_again_and_open_hours_wait(spark):
     scratch = tempfile.mkdtemp(prefix="crowdlens-late-")
-    areas = spark.createDataFrame([("A", "A", 37.5, 127.0), ("B", "B", 37.6, 127.1)], SCHEMAS["dim_area"])
-    # No place is anywhere near, so the first hours that close reach none.
-    places = read_table(spark, _root(), "dim_place").limit(0)
-    for k, rows in enumerate([[_poll("A", 50, 10)], [_poll("B", 5, 20)]]):
-        spark.createDataFrame(rows, SCHEMAS["responses"]).coalesce(1).write.parquet(f"{scratch}/landing/{k}")
-        job, query = run(spark, f"{scratch}/landing/*", f"{scratch}/out", f"{scratch}/checkpoint", places, areas)
-        query.awaitTermination()
-    assert job.read_batches("late_population").count() == 1
-    job.replay_late_rows()
-    job.finish()
-    job.finish()
-    fact = job.read_published("fact_population_hourly")
-    assert sorted((r.area_id, r.population_total) for r in fact.collect()) == [("A", 10), ("B", 20)]
+    spark.createDataFrame([("A", "A", 37.5, 127.0), ("B", "B", 37.6, 127.1)], SCHEMAS["dim_area"]).write.parquet(f"{scratch}/dim_area.parquet")
+    # No place is anywhere near, so the hours that close reach none.
+    read_table(spark, _root(), "dim_place").limit(0).write.parquet(f"{scratch}/dim_place.parquet")
+    landed = [[_poll("A", 12, 50, 10)], [_poll("A", 14, 5, 30)], [_poll("A", 14, 6, 31)],
+              [_poll("B", 12, 5, 20), _poll("A", 12, 55, 11)], [_poll("B", 14, 7, 40)]]
+    for k, rows in enumerate(landed):
+        spark.createDataFrame(rows, SCHEMAS["responses"]).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        time.sleep(0.01)
+    again = streams.replay_late_rows(spark, scratch, f"{scratch}/landing")
+    # 12:00 closed with A's first poll. Its later poll and B's only one came too late; 14:00 is open.
+    assert sorted((r.area_id, r.base_hour, r.population_total) for r in again.collect()) == [("A", 21, 11), ("B", 21, 20)]
 
 
 def test_raw_tables_gain_nothing_from_a_second_run(spark):

@@ -11,7 +11,10 @@ from crowdlens.operators import quality as Q
 from crowdlens.operators import responses as R
 from crowdlens.operators import staging as S
 from crowdlens.sources.tables import read_table
-from crowdlens.streaming.incremental import run
+from crowdlens.streaming import event_time as E
+from crowdlens.streaming import incremental
+from crowdlens.streaming.landing import read_landing
+from crowdlens.streaming.mart import PlaceMart
 
 
 def _same(a, b):
@@ -35,37 +38,54 @@ def test_stream_equals_batch_after_restart(spark):
     for i, part in enumerate([first, second.unionByName(again)]):
         part.drop("rk").coalesce(1).write.parquet(os.path.join(landing, f"part{i}"))
     places, areas = read_table(spark, root, "dim_place"), read_table(spark, root, "dim_area")
-    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
-    ingest, q = run(spark, landing + "/*", out, ckpt, places, areas, max_files_per_trigger=1)
-    q.awaitTermination()
-    # Stop, land the rest (late rows and copies included), resume from the checkpoint.
+    out = os.path.join(scratch, "out")
+    mart = PlaceMart(spark, f"{out}/mart", places, buckets=5)
+
+    def catch_up():
+        """Run every stream over what has landed, a file at a time."""
+        ingest, query = incremental.run(spark, landing + "/*", out, f"{out}/_checkpoint", max_files_per_trigger=1)
+        query.awaitTermination()
+        tables = []
+        for begin in (lambda x: E.health_stream(x, out), lambda x: E.clean_stream(x, out),
+                      lambda x: E.hourly_stream(x, out, areas, then=mart.refresh)):
+            table, query = begin(read_landing(spark, landing + "/*", 1))
+            query.awaitTermination()
+            tables.append(table)
+        return ingest, *tables
+
+    _, _, _, hours = catch_up()
+    emitted = hours.rows()
+    assert 0 < emitted.count() < S.hourly_population(S.stage_population(R.classify(responses)), areas).count()
+    # What the stream emitted so far and the mart agree.
+    so_far = pop.popularity_mart(places, emitted).drop("loaded_at")
+    assert _same(mart.rows().drop("loaded_at"), so_far)
+    # Stop, land the rest (late rows and copies included), resume from the checkpoints.
     third.unionByName(again).drop("rk").coalesce(1).write.parquet(os.path.join(landing, "part2"))
-    ingest, q = run(spark, landing + "/*", out, ckpt, places, areas, max_files_per_trigger=1)
-    q.awaitTermination()
-    assert ingest.read_batches("outcomes").select("batch_id").distinct().count() == 3
-    ingest.finish()
-    ingest.replay_late_rows()
+    ingest, health, clean_rows, hours = catch_up()
+    assert ingest.read(incremental.DECODED).select("batch_id").distinct().count() == 3
+    assert hours.replayed().count() == 0
+    staged = S.timed_rows(S.stage_population(R.classify(responses)))
+    health.replay(E.fetch_health(R.classify(responses)))
+    clean_rows.replay(E.clean_population(staged))
+    mart.refresh(hours, hours.replay(E.hourly_facts(staged, areas)))
+    assert hours.replayed().count() > 0
+    assert hours.replay(E.hourly_facts(staged, areas)).count() == 0  # a second replay finds nothing
 
-    outcomes = ingest.read_batches("outcomes")
+    outcomes = ingest.outcomes()
     assert outcomes.count() == R.distinct_responses(responses).count()
-    want_errors = R.response_errors(responses).select("run_id", "source", "name", "collected_at", "error")
-    got_errors = outcomes.where("outcome = 'error'").select("run_id", "source", "name", "collected_at", "error")
-    assert _same(got_errors, want_errors)
-    assert _same(ingest.read_published("response_health"), Q.response_health(responses))
+    want_errors = R.response_errors(responses)
+    assert _same(ingest.read(incremental.ERRORS).select(*want_errors.columns), want_errors)
+    assert _same(outcomes.where("outcome = 'error'").drop("outcome"), want_errors.drop("http_status"))
+    assert _same(health.rows(), Q.response_health(responses))
 
-    staged = S.stage_population(R.classify(responses)).where(F.col("area_id").isNotNull())
     cols = ["run_id", "collected_at", "position", "area_name", "congestion_level", "population_total",
             "max_population", "min_population"]
-    clean = (staged.withColumn("event_time", F.coalesce("observed_at", "collected_at"))
+    clean = (staged
              .groupBy("area_id", "event_time")
              .agg(F.min_by(F.struct(*cols), F.struct("collected_at", "run_id", "position")).alias("r"))
              .select("area_id", "event_time", *[F.col(f"r.{c}").alias(c) for c in cols]))
-    got_clean = ingest.read_published("clean_population")
-    assert _same(got_clean.select(*clean.columns), clean)
+    assert _same(clean_rows.rows().select(*clean.columns), clean)
 
     fact = S.hourly_population(S.stage_population(R.classify(responses)), areas)
-    got_fact = ingest.read_published("fact_population_hourly").drop("loaded_at")
-    assert _same(got_fact, fact.drop("loaded_at").select(*got_fact.columns))
-    mart = pop.popularity_mart(places, fact).drop("loaded_at")
-    got_mart = ingest.read_published("popularity_mart").drop("loaded_at")
-    assert _same(got_mart, mart.select(*got_mart.columns))
+    assert _same(hours.rows().select(*[c for c in fact.columns if c != "loaded_at"]), fact.drop("loaded_at"))
+    assert _same(mart.rows().drop("loaded_at"), pop.popularity_mart(places, fact).drop("loaded_at"))
