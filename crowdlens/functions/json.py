@@ -8,33 +8,41 @@ expression.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-_END = "~end"
+#: Follows the text in the array below.  No text can hold it, as each process draws its own.
+_END = uuid.uuid4().hex
 
 
-def _framed(text: Column) -> Column:
-    """The text as the first element of an array whose second is an end mark.
+def _framed(text: Column, then: Callable[[Column], Column]) -> Column:
+    """``then`` of the text as the first element of an array whose second is an end mark, parsed once.
 
-    Spark's parser stops after the first value; the mark shows whether it read all of the text.
+    Spark's parser stops after the first value; the mark shows whether it read all of the text.  The
+    array goes through a one-element ``transform``, since a column that is named twice may be parsed twice.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    array = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))), "$", "array<variant>")
+    return F.get(F.transform(F.array(array), then), F.lit(0))
+
+
+def _whole(array: Column) -> Column:
+    return (F.size(array) == 2) & (F.try_variant_get(F.get(array, F.lit(1)), "$", "string") == _END)
 
 
 def is_valid(text: Column) -> Column:
     """True when the whole text is one JSON value; False otherwise, also for NULL."""
-    framed = _framed(text)
-    whole = (F.try_variant_get(framed, "$[1]", "string") == _END) & F.try_variant_get(framed, "$[2]", "string").isNull()
-    return F.coalesce(whole, F.lit(False))
+    return F.coalesce(_framed(text, _whole), F.lit(False))
 
 
 def parse(text: Column) -> Column:
     """Parse JSON text into a variant; NULL when the text is not one valid JSON value."""
-    return F.when(is_valid(text), F.try_variant_get(_framed(text), "$[0]", "variant"))
+    return _framed(text, lambda array: F.when(_whole(array), F.get(array, F.lit(0))))
 
 
 def field(v: Column, path: str) -> Column:

@@ -9,7 +9,7 @@ from crowdlens.operators.responses import classify
 
 # Bodies made up for the test.
 BODIES = ['{"a":1}', '{"a":1} junk', '{"a":1}{"b":2}', "1 2", '{"a":1,"a":2}', "1] [2", "null", "[]", "1,2",
-          '1,"~end"', "", '{"a":', '"~end"', "[1],[2", "true", ' {"a": [1, 2]} ']
+          '1,"~end"', "", '{"a":', '"~end"', "[1],[2", '1,"~end",null', '1,"~end"],[2', "true", ' {"a": [1, 2]} ']
 
 
 def _decodes(text):
