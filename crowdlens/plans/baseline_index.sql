@@ -1,33 +1,5 @@
 -- Each mart row against its place's hour-of-day average.
-WITH p AS (
-  SELECT place_id, display_name AS place_name, updated_at,
-         CASE WHEN geom IS NOT NULL THEN geom.lng ELSE lng END AS plng,
-         CASE WHEN geom IS NOT NULL THEN geom.lat ELSE lat END AS plat
-  FROM dim_place
-), pu AS (
-  SELECT * FROM p
-  WHERE plng IS NOT NULL AND plat IS NOT NULL AND NOT isnan(plng) AND NOT isnan(plat)
-    AND plat BETWEEN -90 AND 90 AND plng BETWEEN -180 AND 180
-), f AS (
-  SELECT base_date, base_hour, geom.lng AS flng, geom.lat AS flat,
-         COALESCE(population_total, max_population, 0) AS pop
-  FROM fact_population_hourly
-  WHERE geom IS NOT NULL AND geom.lng IS NOT NULL AND geom.lat IS NOT NULL
-    AND NOT isnan(geom.lng) AND NOT isnan(geom.lat)
-    AND geom.lat BETWEEN -90 AND 90 AND geom.lng BETWEEN -180 AND 180
-), nearby AS (
-  SELECT pu.place_id, pu.place_name, f.base_date, CAST(f.base_hour AS BIGINT) AS base_hour,
-         CAST(SUM(f.pop) AS BIGINT) AS population_500m
-  FROM pu JOIN f ON 2 * 6371008.8 * asin(sqrt(least(1.0, pow(sin(radians(f.flat - pu.plat) / 2), 2) + cos(radians(pu.plat)) * cos(radians(f.flat)) * pow(sin(radians(f.flng - pu.plng) / 2), 2)))) <= 500
-  GROUP BY pu.place_id, pu.place_name, f.base_date, f.base_hour
-), mart AS (
-  SELECT base_date, base_hour, place_id, place_name, population_500m AS population_nearby,
-         CAST(population_500m AS DOUBLE)
-           / NULLIF(CAST(MAX(population_500m) OVER (PARTITION BY place_id) AS DOUBLE), 0) * 100 AS popularity_index,
-         AVG(population_500m) OVER (PARTITION BY place_id, base_hour) AS baseline_avg,
-         dayname(base_date) AS day_of_week
-  FROM nearby
-)
+WITH {mart}
 SELECT place_id, place_name, base_date, base_hour, population_nearby, baseline_avg,
        CAST(population_nearby AS DOUBLE) / NULLIF(baseline_avg, 0) * 100 AS baseline_index
 FROM mart

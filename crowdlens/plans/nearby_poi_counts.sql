@@ -1,14 +1,5 @@
 -- Other places within 500 m of each place, in total and by type.
-WITH p AS (
-  SELECT place_id, display_name AS place_name, updated_at,
-         CASE WHEN geom IS NOT NULL THEN geom.lng ELSE lng END AS plng,
-         CASE WHEN geom IS NOT NULL THEN geom.lat ELSE lat END AS plat
-  FROM dim_place
-), pu AS (
-  SELECT * FROM p
-  WHERE plng IS NOT NULL AND plat IS NOT NULL AND NOT isnan(plng) AND NOT isnan(plat)
-    AND plat BETWEEN -90 AND 90 AND plng BETWEEN -180 AND 180
-), latest AS (
+WITH {places}, latest AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY place_id ORDER BY updated_at DESC) AS rn FROM p) WHERE rn = 1
     AND plng IS NOT NULL AND plat IS NOT NULL AND NOT isnan(plng) AND NOT isnan(plat)
     AND plat BETWEEN -90 AND 90 AND plng BETWEEN -180 AND 180

@@ -1,24 +1,8 @@
--- Distinct place-point / fact-point pairs within 500 m, by brute force.
-WITH p AS (
-  SELECT DISTINCT place_id,
-         CASE WHEN geom IS NOT NULL THEN geom.lng ELSE lng END AS plng,
-         CASE WHEN geom IS NOT NULL THEN geom.lat ELSE lat END AS plat
-  FROM dim_place
-), pu AS (
-  SELECT * FROM p
-  WHERE plng IS NOT NULL AND plat IS NOT NULL AND NOT isnan(plng) AND NOT isnan(plat)
-    AND plat BETWEEN -90 AND 90 AND plng BETWEEN -180 AND 180
-), f AS (
-  SELECT DISTINCT geom.lng AS flng, geom.lat AS flat
-  FROM fact_population_hourly
-  WHERE geom IS NOT NULL AND geom.lng IS NOT NULL AND geom.lat IS NOT NULL
-    AND NOT isnan(geom.lng) AND NOT isnan(geom.lat)
-    AND geom.lat BETWEEN -90 AND 90 AND geom.lng BETWEEN -180 AND 180
-), d AS (
-  SELECT pu.place_id, pu.plng AS place_lng, pu.plat AS place_lat, f.flng AS fact_lng, f.flat AS fact_lat,
-         2 * 6371008.8 * asin(sqrt(least(1.0,
-           pow(sin(radians(f.flat - pu.plat) / 2), 2)
-           + cos(radians(pu.plat)) * cos(radians(f.flat)) * pow(sin(radians(f.flng - pu.plng) / 2), 2)))) AS distance_m
-  FROM pu CROSS JOIN f
+-- Distinct pairs of a place's point and a counted point at most 500 m apart, by brute force.
+WITH {facts}, pairs AS (
+  SELECT place_id, plng AS place_lng, plat AS place_lat, flng AS fact_lng, flat AS fact_lat,
+         2 * 6371008.8 * asin(sqrt(least(1.0, pow(sin(radians(flat - plat) / 2), 2)
+         + cos(radians(plat)) * cos(radians(flat)) * pow(sin(radians(flng - plng) / 2), 2)))) AS distance_m
+  FROM (SELECT DISTINCT place_id, plng, plat FROM pu), (SELECT DISTINCT flng, flat FROM f)
 )
-SELECT * FROM d WHERE distance_m <= 500
+SELECT * FROM pairs WHERE distance_m <= 500
