@@ -49,8 +49,8 @@ def write_archive(pages: DataFrame, folder: str, captured: Column) -> Archive:
     pages = pages.select("page_id", "url", "html", captured.alias("captured"))
     size, digest = _payload(F.coalesce("html", F.lit("")))
     # Small payloads, which nothing refers to, are spread by their address.
-    payload = F.when(size >= SMALLEST_SHARED, digest).otherwise(F.xxhash64("page_id", "url").cast("string"))
-    pages = pages.withColumn("payload", payload)
+    payload = F.when(size >= SMALLEST_SHARED, F.col("digest")).otherwise(F.xxhash64("page_id", "url").cast("string"))
+    pages = pages.withColumn("digest", digest).withColumn("payload", payload)
     largest = pages.select("payload", "page_id").where(F.length("payload") == 40).groupBy("payload").agg(F.max("page_id").alias("largest"))
     name = pages.sparkSession.range(1).select(F.expr("uuid()")).first()[0]
     opening = f"WARC/1.1\r\nWARC-Warcinfo-ID: <urn:uuid:{name}>\r\n"
@@ -63,7 +63,7 @@ def write_archive(pages: DataFrame, folder: str, captured: Column) -> Archive:
         F.concat(F.lit("WARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">")),
         F.concat(F.lit("WARC-Date: "), F.date_format("captured", "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         F.concat(F.lit("WARC-Target-URI: "), url),
-        F.concat(F.lit("WARC-Payload-Digest: sha1:"), digest),
+        F.concat(F.lit("WARC-Payload-Digest: sha1:"), "digest"),
         F.concat(F.lit("WARC-Refers-To: <urn:page:"), F.col("of"), F.lit(">")),
         F.when(F.col("of").isNotNull(), "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
         F.lit("Content-Type: application/http;msgtype=response"),
