@@ -45,6 +45,11 @@ def parse(text: Column) -> Column:
     return _framed(text, lambda array: F.when(_whole(array), F.get(array, F.lit(0))))
 
 
+def parse_checked(text: Column) -> Column:
+    """Parse text that ``is_valid`` has accepted, without checking it again."""
+    return F.try_parse_json(text)
+
+
 def field(v: Column, path: str) -> Column:
     """The variant at ``path`` (``$.a.b``); NULL when missing."""
     return F.try_variant_get(v, path, "variant")

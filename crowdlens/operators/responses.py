@@ -115,8 +115,8 @@ def response_errors(responses: DataFrame) -> DataFrame:
 
 
 def first_place_id(body: Column) -> Column:
-    """The string ``id`` of the first element of ``places``; later hits are not consulted."""
-    first = F.try_variant_get(J.parse(body), "$.places[0]", "variant")
+    """The string ``id`` of the first element of ``places`` in a valid body; later hits are not consulted."""
+    first = F.try_variant_get(J.parse_checked(body), "$.places[0]", "variant")
     return J.as_string(J.field(first, "$.id"))
 
 

@@ -46,7 +46,7 @@ def _elements(rows: DataFrame, array: Column, keep: list[str]) -> DataFrame:
 def stage_places(classified: DataFrame) -> DataFrame:
     """One typed row per search hit that is a JSON object, in each successful place response."""
     ok = classified.where(F.col("ok") & (F.col("source") == PLACES))
-    places = J.field(J.parse(F.col("body")), "$.places")
+    places = J.field(J.parse_checked(F.col("body")), "$.places")
     with_array = ok.select("run_id", "collected_at", F.col("name").alias("query"), places.alias("places"))
     hits = _elements(with_array.where(J.is_array(F.col("places"))), F.col("places"),
                      ["run_id", "collected_at", "query"])
@@ -131,7 +131,7 @@ POPULATION_FIELDS = ["observed_at", *COUNT_COLUMNS]
 def population_elements(classified: DataFrame) -> DataFrame:
     """Each object in ``rows`` of successful population payloads, as a variant ``e``."""
     ok = classified.where(F.col("ok") & (F.col("source") == POPULATION))
-    v = J.parse(F.col("body"))
+    v = J.parse_checked(F.col("body"))
     rows = J.field(v, "$.rows")
     framed = ok.select("run_id", "collected_at", F.col("name").alias("request_name"),
                        J.is_object(v).alias("is_obj"), rows.alias("rows"))
