@@ -83,7 +83,7 @@ def near_pairs(prints: DataFrame, group: int = GROUP) -> DataFrame:
     Not all such pairs are returned, but enough to connect whatever all of them would.
     """
     # Each number becomes 66 rows, so small partitions are wanted here.
-    prints = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "print")
+    prints = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     first = _variants(prints.withColumn("key", F.lit(0).cast("long")), [F.col("print"), F.shiftrightunsigned("print", 32)], 32)
     met = stored(_meeting(first))
     # The half that is not in the key is the one to cut once more.

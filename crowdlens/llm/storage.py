@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 def new_folder(spark: SparkSession) -> str:
     """A path for new files below the session's ``spark.checkpoint.dir``, which all executors share.
 
-    Where a session names no such folder, as on a single machine, a new temporary one is taken.
+    A session that names no such folder gets an error: a temporary one would be each machine's own.
     """
-    return f"{spark.conf.get('spark.checkpoint.dir', None) or tempfile.mkdtemp()}/{uuid.uuid4()}"
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        raise RuntimeError("spark.checkpoint.dir is not set for this session")
+    return f"{shared.rstrip('/')}/{uuid.uuid4()}"
 
 
 def stored(df: DataFrame) -> DataFrame:
