@@ -143,6 +143,23 @@ def test_contained_benchmark_items_are_found(spark, docs, texts):
     assert {r.doc_id for r in clean.collect()} == set(texts) - {d for d, _ in want}
 
 
+def test_short_items_and_odd_rows_in_decontamination(spark):
+    # Made-up texts: items under five words inside long texts, repeated and missing ids, a very long text.
+    filler = " ".join(f"w{i}" for i in range(60_000))
+    long_item = " ".join(f"q{i}" for i in range(300))
+    rows = [(1, filler + " Golden key " + filler), (1, "golden key"), (None, "a golden\tkey b"), (2, "key golden"), (3, None),
+            (4, ""), (5, "start " + long_item + " end"), (6, " ".join(f"q{i}" for i in range(241))), (7, " ".join(f"q{i}" for i in range(240)))]
+    docs = spark.createDataFrame([(*r, "x", k) for k, r in enumerate(rows)], "doc_id long, text string, row string, item long")
+    benchmark = spark.createDataFrame([(1, "GOLDEN key"), (1, "golden KEY"), (None, long_item), (3, " "), (4, None)],
+                                      "item_id long, text string")
+    got = sorted(((r.doc_id or 0, r.item_id or 0, r.n_shared, r.n_shingles) for r in decontamination.contained_items(docs, benchmark).collect()))
+    assert got == sorted([(1, 1, 1, 1)] * 4 + [(0, 1, 1, 1)] * 2 + [(5, 0, 296, 296), (6, 0, 237, 296)])
+    clean = decontamination.without_items(docs, benchmark)
+    assert clean.columns == docs.columns
+    assert {r.item for r in clean.collect()} == {3, 4, 5, 8}
+    assert decontamination.without_items(docs, benchmark.limit(0)).count() == len(rows)
+
+
 def test_pieces_fill_sequences_without_gaps(docs, texts):
     from tokenizers import Tokenizer
 
