@@ -123,7 +123,9 @@ def _meeting(variants: DataFrame) -> DataFrame:
     Fingerprints that also agree in the bit left out meet in the whole part already.
     """
     sizes = variants.groupBy("key").agg(F.count("*").alias("n"), F.first("whole").alias("whole"), F.min("bit").alias("low"), F.max("bit").alias("high"))
-    return variants.select("print", "key").join(sizes.where("n > 1 and (whole or low <> high)").select("key", "n"), "key")
+    met = sizes.where("n > 1 and (whole or low <> high)").select("key", "n")
+    # Spark estimates a table's size without the rows that ``explode`` adds, and would broadcast either side.
+    return variants.select("print", "key").hint("merge").join(met, "key")
 
 
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

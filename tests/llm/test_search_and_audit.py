@@ -13,6 +13,7 @@ from itertools import combinations, permutations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from crowdlens.llm import filter_audit, lexical_search, simhash
 
@@ -74,6 +75,13 @@ def test_fingerprints_link_at_three_bits(docs, group):
     assert Counter(map(tuple, simhash.group_by_fingerprint(docs, group).collect())) == expected
 
 
+def test_variants_of_fingerprints_are_never_broadcast(spark):
+    """A small table of fingerprints has very many variants, which would not fit in the driver's memory."""
+    prints = spark.range(100).select(F.xxhash64("id").alias("print"), F.lit(0).cast("long").alias("key"))
+    variants = simhash._variants(prints, [F.col("print"), F.shiftrightunsigned("print", 32)], 32)
+    assert "Broadcast" not in simhash._meeting(variants)._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("group", [simhash.GROUP, 3])
 def test_all_near_fingerprints_are_connected(spark, group):
     """Many fingerprints around few centres, so that variants are shared by many."""
