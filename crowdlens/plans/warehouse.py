@@ -62,7 +62,7 @@ def archived_population(spark: SparkSession, archive_root: str) -> DataFrame:
     The collection time is the one in the key, in whole seconds.
     """
     stamp = F.regexp_extract("object_key", r"-(\d{8}T\d{6}Z)\.json$", 1)
-    return (A.read_documents(spark, archive_root).where(F.col("source") == R.POPULATION)
+    return (A.read_documents(spark, archive_root, R.POPULATION)
             .select(F.col("object_key").alias("run_id"), "source", F.lit(None).cast("string").alias("name"),
                     F.try_to_timestamp(stamp, F.lit("yyyyMMdd'T'HHmmssX")).alias("collected_at"),
                     F.lit(True).alias("ok"), F.col("payload").alias("body")))
