@@ -35,6 +35,10 @@ MART_COLUMNS = [
 ]
 
 
+#: Over how many join keys a point's days are spread.
+SPREAD = 8
+
+
 def backfill_geom(places: DataFrame) -> DataFrame:
     """Fill ``geom`` from ``lng``/``lat`` where it is NULL and both are present.
 
@@ -81,21 +85,28 @@ def nearby_population(places: DataFrame, facts: DataFrame, radius_m: float = 500
     """Sum of effective population within ``radius_m`` per place, name, date and hour.
 
     Facts are first summed per point and hour (a map-side-combined aggregate),
-    so the join back to the place links sees one row per point-hour however many
-    sources, reloads or polls landed there.  The join key also carries the hour
-    modulo 24 (each link is listed once for each): a point within reach of very
-    many places then spreads its fan-out over 24 keys instead of one task.
+    so the join back to the place links sees a point-hour once however many
+    sources, reloads or polls landed there.  A point's day travels as one row
+    with a column for each hour: what is shuffled after the join is a row for each
+    link and day.  The join key also carries the day modulo ``SPREAD`` (each link
+    is listed once for each), so a point within reach of very many places spreads
+    its fan-out over several tasks.
     """
     usable = facts.where(is_usable(F.col("geom")))
-    fact_hours = (usable.groupBy(F.col("geom.lng").alias("fact_lng"), F.col("geom.lat").alias("fact_lat"),
-                                 "base_date", F.col("base_hour").cast("bigint").alias("base_hour"))
-                  .agg(F.sum(effective_population()).alias("population"))
-                  .withColumn("spread", F.pmod("base_hour", F.lit(24)).cast("int")))
+    hour, columns = F.col("base_hour").cast("bigint"), [f"h{h}" for h in range(24)]
+    # Hours beyond 0 to 23 belong to further blocks of the same date.
+    days = (usable.groupBy(F.col("geom.lng").alias("fact_lng"), F.col("geom.lat").alias("fact_lat"),
+                           "base_date", F.floor(hour / 24).alias("block"))
+            .agg(*[F.sum(F.when(F.pmod(hour, F.lit(24)) == h, effective_population())).alias(c) for h, c in enumerate(columns)])
+            .withColumn("spread", F.coalesce(F.pmod(F.unix_date("base_date"), F.lit(SPREAD)), F.lit(0))))
     links = (place_fact_links(places, usable, radius_m)
-             .withColumn("spread", F.explode(F.sequence(F.lit(0), F.lit(23)))))
-    return (fact_hours.join(links, ["fact_lng", "fact_lat", "spread"], "inner")
-            .groupBy("place_id", "place_name", "base_date", "base_hour")
-            .agg(F.sum(F.col("copies") * F.col("population")).alias("population_500m")))
+             .withColumn("spread", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))))
+    sums = (days.join(links, ["fact_lng", "fact_lat", "spread"], "inner")
+            .groupBy("place_id", "place_name", "base_date", "block")
+            .agg(*[F.sum(F.col("copies") * F.col(c)).alias(c) for c in columns]))
+    return (sums.select("place_id", "place_name", "base_date", "block", F.posexplode(F.array(*columns)).alias("h", "population_500m"))
+            .where(F.col("population_500m").isNotNull())
+            .select("place_id", "place_name", "base_date", (F.col("block") * 24 + F.col("h")).alias("base_hour"), "population_500m"))
 
 
 def _loaded_at(loaded_at: _dt.datetime | Column | None) -> Column:

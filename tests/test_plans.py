@@ -1,7 +1,9 @@
 """Physical plans: no nested-loop or Cartesian joins, no Python UDF in the mart,
 one exchange for both mart windows."""
 
-from crowdlens.plans import mart
+import re
+
+from crowdlens.plans import mart, reports
 
 
 def _plan(df):
@@ -19,3 +21,10 @@ def test_mart_windows_share_one_exchange(spark, odd):
     window_part = plan.split("Window")[1:]
     assert plan.count("Window [") >= 1
     assert "hashpartitioning(place_id" in plan
+
+
+def test_nearby_population_is_shuffled_by_day(spark, odd):
+    """Each link of a place and an area gives a row a day there, not one an hour."""
+    plan = re.sub(r"#\d+L?", "", _plan(mart.mart_frame(spark, odd)))
+    assert "hashpartitioning(place_id, place_name, base_date, block" in plan
+    assert "hashpartitioning(place_id, place_name, base_date, base_hour" not in plan
