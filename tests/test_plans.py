@@ -28,3 +28,8 @@ def test_nearby_population_is_shuffled_by_day(spark, odd):
     plan = re.sub(r"#\d+L?", "", _plan(mart.mart_frame(spark, odd)))
     assert "hashpartitioning(place_id, place_name, base_date, block" in plan
     assert "hashpartitioning(place_id, place_name, base_date, base_hour" not in plan
+
+
+def test_station_hours_meet_places_in_a_fixed_number_of_tasks(spark, odd):
+    plan = re.sub(r"#\d+L?", "", _plan(reports.place_ridership_500m(spark, odd)))
+    assert len(re.findall(r"hashpartitioning\(lng, lat, spread, \d+\), REPARTITION_BY_NUM", plan)) == 2
