@@ -107,15 +107,13 @@ def open_hours(mart: DataFrame, places: DataFrame) -> DataFrame:
 def weekly_trend(mart: DataFrame) -> DataFrame:
     """Footfall of each place and week against the week before, over hours that both have.
 
-    A week starts on Monday.  Every hour meets its counterpart seven days later
-    in one grouping, which needs no join of the mart with itself.
+    A week starts on Monday.  Rows are dealt by place once: the hours, their
+    counterparts seven days earlier and the weeks are all found within a place.
     """
-    hours = place_hours(mart)
-    now = hours.select("place_id", "base_date", "base_hour", F.col("footfall").alias("now"),
-                       F.lit(None).cast("double").alias("before"))
-    before = hours.select("place_id", F.date_add("base_date", 7), "base_hour", F.lit(None).cast("double"), "footfall")
-    both = (now.union(before).groupBy("place_id", "base_date", "base_hour")
-            .agg(F.max("now").alias("now"), F.max("before").alias("before"))
+    week_ago = (Window.partitionBy("place_id", "base_hour").orderBy(F.unix_date("base_date"))
+                .rangeBetween(-7, -7))
+    hours = place_hours(mart.select("place_id", "base_date", "base_hour", "population_nearby").repartition("place_id"))
+    both = (hours.withColumnRenamed("footfall", "now").withColumn("before", F.max("now").over(week_ago))
             .where("now is not null and before is not null"))
     return (both.groupBy("place_id", F.to_date(F.date_trunc("week", "base_date")).alias("week_start"))
             .agg(F.count(F.lit(1)).alias("hours"), F.avg("now").alias("avg_population"),

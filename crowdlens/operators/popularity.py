@@ -91,6 +91,10 @@ def nearby_population(places: DataFrame, facts: DataFrame, radius_m: float = 500
     link and day.  The join key also carries the day modulo ``SPREAD`` (each link
     is listed once for each), so a point within reach of very many places spreads
     its fan-out over several tasks.
+
+    Days are dealt by place before they become hours, so windows over a place's
+    hours need no shuffle of the hours.  The number of tasks is set, as merging
+    them by the size of the days would give a task too many hours to sort.
     """
     usable = facts.where(is_usable(F.col("geom")))
     hour, columns = F.col("base_hour").cast("bigint"), [f"h{h}" for h in range(24)]
@@ -104,6 +108,7 @@ def nearby_population(places: DataFrame, facts: DataFrame, radius_m: float = 500
     sums = (days.join(links, ["fact_lng", "fact_lat", "spread"], "inner")
             .groupBy("place_id", "place_name", "base_date", "block")
             .agg(*[F.sum(F.col("copies") * F.col(c)).alias(c) for c in columns]))
+    sums = sums.repartition(int(places.sparkSession.conf.get("spark.sql.shuffle.partitions")), "place_id")
     return (sums.select("place_id", "place_name", "base_date", "block", F.posexplode(F.array(*columns)).alias("h", "population_500m"))
             .where(F.col("population_500m").isNotNull())
             .select("place_id", "place_name", "base_date", (F.col("block") * 24 + F.col("h")).alias("base_hour"), "population_500m"))

@@ -105,7 +105,7 @@ def mart_incremental_merge(spark: SparkSession, root: str, cutoff: _dt.datetime
     before = facts.where(F.col("loaded_at") < F.lit(cutoff))
     increment = facts.where(F.col("loaded_at") >= F.lit(cutoff))
     table = f"{lake}/{MART_TABLE}_merge"
-    old_path = publish(pop.popularity_mart(places, before, radius_m), table, partition_by=["base_date"])
+    old_path = publish(pop.popularity_mart(places, before, radius_m), table, partition_by=["base_date"], rebalance_by=["base_date"])
     old = spark.read.parquet(old_path).select(*pop.MART_COLUMNS)
     merged = pop.merge_increment(old, places, facts, increment, radius_m)
     path = publish(merged, table, partition_by=["base_date"], rebalance_by=["base_date"],

@@ -3,6 +3,7 @@ one exchange for both mart windows."""
 
 import re
 
+from crowdlens.operators import footfall
 from crowdlens.plans import mart, reports
 
 
@@ -33,3 +34,14 @@ def test_nearby_population_is_shuffled_by_day(spark, odd):
 def test_station_hours_meet_places_in_a_fixed_number_of_tasks(spark, odd):
     plan = re.sub(r"#\d+L?", "", _plan(reports.place_ridership_500m(spark, odd)))
     assert len(re.findall(r"hashpartitioning\(lng, lat, spread, \d+\), REPARTITION_BY_NUM", plan)) == 2
+
+
+def test_mart_windows_take_the_hours_where_they_are(spark, odd):
+    """Days are dealt by place, and the windows over their hours need no shuffle after that."""
+    plan = re.sub(r"#\d+L?", "", _plan(mart.mart_frame(spark, odd)))
+    assert re.findall(r"hashpartitioning\(place_id, \d+\), (\w+)", plan) == ["REPARTITION_BY_NUM"]
+
+
+def test_weekly_trend_shuffles_the_mart_once(spark):
+    stored = spark.createDataFrame([], "place_id string, base_date date, base_hour bigint, population_nearby bigint")
+    assert _plan(footfall.weekly_trend(stored)).count("Exchange ") == 1
