@@ -28,6 +28,10 @@ from crowdlens.sources.tables import SCHEMAS
 from crowdlens.streaming.landing import filesystem, start
 
 
+#: Files that a batch adds to a date at most.
+FILES_A_DATE = 4
+
+
 class EventTable:
     """Rows appended in batches, stored by date; of the rows with one key, the one with the least ``order`` counts."""
 
@@ -55,9 +59,13 @@ class EventTable:
         return self._best(self._log(dates))
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Add one batch, in place of an earlier attempt at it, and return those of its rows that now count."""
+        """Add one batch, in place of an earlier attempt at it, and return those of its rows that now count.
+
+        Rows are dealt by date first.  Otherwise every task of the stream would leave a file for every date.
+        """
+        part = F.pmod(F.hash(*self.key), F.lit(FILES_A_DATE))
         (rows.select(*self.schema.names).withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.partitionBy(self.date, "batch_id").mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .repartition(self.date, part).write.partitionBy(self.date, "batch_id").mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .parquet(self.path))
         own = self._log().where(F.col("batch_id") == batch_id)
         return self._better(own.drop("batch_id"), but=batch_id)

@@ -1,14 +1,18 @@
 """The streaming jobs as users call them: side by side, again after a stop, and with late rows."""
 
 import datetime as dt
+import glob
 import json
 import os
 import tempfile
 import time
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.sql import functions as F
+
 from crowdlens.plans import ingest, streams
 from crowdlens.sources.tables import SCHEMAS, read_table
+from crowdlens.streaming.event_time import FILES_A_DATE, EventTable
 
 
 def _root():
@@ -48,6 +52,15 @@ def test_late_rows_are_emitted_again_and_open_hours_wait(spark):
     assert sorted((r.area_id, r.base_hour, r.population_total) for r in again.collect()) == [("A", 21, 11), ("B", 21, 20)]
 
 
+def test_a_batch_adds_few_files_to_a_date(spark):
+    scratch = tempfile.mkdtemp(prefix="crowdlens-files-")
+    schema = spark.createDataFrame([], "k bigint, day date").schema
+    table = EventTable(spark, f"{scratch}/t", schema, ["k"], F.col("k"), "day")
+    rows = spark.range(400).select(F.col("id").alias("k"), F.lit(dt.date(2026, 3, 2)).alias("day")).repartition(20)
+    assert table.append(rows, 0).count() == 400
+    assert 1 <= len(glob.glob(f"{scratch}/t/day=2026-03-02/batch_id=0/*.parquet")) <= FILES_A_DATE
+
+
 def test_raw_tables_gain_nothing_from_a_second_run(spark):
     lake = tempfile.mkdtemp(prefix="crowdlens-raw-")
     rows = ingest.population_raw(spark, _root(), lake)
