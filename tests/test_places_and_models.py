@@ -1,12 +1,15 @@
 """Place staging and master upsert against plain Python; model acceptance criteria."""
 
+import datetime as dt
 import json
 import os
+import re
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from crowdlens.operators import models as M
 from crowdlens.operators import responses as R
 from crowdlens.operators import staging as S
 from crowdlens.plans import models, reports
@@ -117,3 +120,20 @@ def test_adjusted_index_halves_factor_gaps(spark, sf01):
                   F.avg(F.abs(F.col("p1") - F.col("p0"))).alias("raw")).first()
         if r.raw is not None:
             assert r.adj <= 0.5 * r.raw
+
+
+def test_forecast_features_deal_the_mart_out_once(spark):
+    day = dt.date(2026, 3, 2)
+    mart = spark.createDataFrame([("p", day + dt.timedelta(days=k), 9, 100 + k) for k in range(21)],
+                                 "place_id string, base_date date, base_hour bigint, population_nearby bigint")
+    holidays = spark.createDataFrame([(day, "h")], "base_date date, name string")
+    weather = spark.createDataFrame([(day, 9, "rain")], "base_date date, base_hour bigint, weather string")
+    events = spark.createDataFrame([("p", day)], "place_id string, base_date date")
+    rows = M._features(M._pooled(mart), day + dt.timedelta(days=14), 7, F.broadcast(holidays), F.broadcast(weather), events)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(place_id", plan)) == 2  # the mart and the places' events
+    got = {r.base_date: (r.seasonal, r.lag_y, r.event, r.holiday, r.w_rain) for r in rows.collect()}
+    assert got[day] == (103.5, None, 1.0, 1.0, 1.0)
+    # Two weeks on, the value of the week before counts; a week later, that value is too recent.
+    assert got[day + dt.timedelta(days=14)] == (103.5, 107.0, 0.0, 0.0, 0.0)
+    assert len(got) == 21
