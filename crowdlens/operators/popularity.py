@@ -20,6 +20,7 @@ Rules kept on purpose:
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,6 +38,9 @@ MART_COLUMNS = [
 
 #: Over how many join keys a point's days are spread.
 SPREAD = 8
+#: A date of the stored mart is written by one task for each so many tasks of a shuffle.
+DATE_SHARE = 16
+HOURS = [f"h{h}" for h in range(24)]
 
 
 def backfill_geom(places: DataFrame) -> DataFrame:
@@ -81,35 +85,44 @@ def place_fact_links(places: DataFrame, facts: DataFrame, radius_m: float = 500.
                     F.col("right_lng").alias("fact_lng"), F.col("right_lat").alias("fact_lat")))
 
 
-def nearby_population(places: DataFrame, facts: DataFrame, radius_m: float = 500.0) -> DataFrame:
-    """Sum of effective population within ``radius_m`` per place, name, date and hour.
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def nearby_days(places: DataFrame, facts: DataFrame, radius_m: float = 500.0) -> DataFrame:
+    """Sum of effective population within ``radius_m``: a row per place, name and date, with a column for each hour.
 
     Facts are first summed per point and hour (a map-side-combined aggregate),
     so the join back to the place links sees a point-hour once however many
-    sources, reloads or polls landed there.  A point's day travels as one row
-    with a column for each hour: what is shuffled after the join is a row for each
-    link and day.  The join key also carries the day modulo ``SPREAD`` (each link
-    is listed once for each), so a point within reach of very many places spreads
-    its fan-out over several tasks.
-
-    Days are dealt by place before they become hours, so windows over a place's
-    hours need no shuffle of the hours.  The number of tasks is set, as merging
-    them by the size of the days would give a task too many hours to sort.
+    sources, reloads or polls landed there.  A point's day travels as one row:
+    what is shuffled after the join is a row for each link and day.  The join key
+    also carries the day modulo ``SPREAD`` (each link is listed once for each), so
+    a point within reach of very many places spreads its fan-out over several tasks.
+
+    Days come dealt by place, so windows over a place need no further shuffle.  The
+    number of tasks is set, as merging them by the size of the days would give a
+    task too many hours to sort.  Hours beyond 0 to 23 belong to further blocks of
+    the same date.
     """
     usable = facts.where(is_usable(F.col("geom")))
-    hour, columns = F.col("base_hour").cast("bigint"), [f"h{h}" for h in range(24)]
-    # Hours beyond 0 to 23 belong to further blocks of the same date.
+    hour = F.col("base_hour").cast("bigint")
     days = (usable.groupBy(F.col("geom.lng").alias("fact_lng"), F.col("geom.lat").alias("fact_lat"),
                            "base_date", F.floor(hour / 24).alias("block"))
-            .agg(*[F.sum(F.when(F.pmod(hour, F.lit(24)) == h, effective_population())).alias(c) for h, c in enumerate(columns)])
+            .agg(*[F.sum(F.when(F.pmod(hour, F.lit(24)) == h, effective_population())).alias(c) for h, c in enumerate(HOURS)])
             .withColumn("spread", F.coalesce(F.pmod(F.unix_date("base_date"), F.lit(SPREAD)), F.lit(0))))
     links = (place_fact_links(places, usable, radius_m)
              .withColumn("spread", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))))
-    sums = (days.join(links, ["fact_lng", "fact_lat", "spread"], "inner")
+    met = ["fact_lng", "fact_lat", "spread"]
+    sums = (days.join(links, met, "inner")
             .groupBy("place_id", "place_name", "base_date", "block")
-            .agg(*[F.sum(F.col("copies") * F.col(c)).alias(c) for c in columns]))
-    sums = sums.repartition(int(places.sparkSession.conf.get("spark.sql.shuffle.partitions")), "place_id")
-    return (sums.select("place_id", "place_name", "base_date", "block", F.posexplode(F.array(*columns)).alias("h", "population_500m"))
+            .agg(*[F.sum(F.col("copies") * F.col(c)).alias(c) for c in HOURS]))
+    return sums.repartition(_tasks(places), "place_id")
+
+
+def nearby_population(places: DataFrame, facts: DataFrame, radius_m: float = 500.0) -> DataFrame:
+    """Sum of effective population within ``radius_m`` per place, name, date and hour; see ``nearby_days``."""
+    return (nearby_days(places, facts, radius_m)
+            .select("place_id", "place_name", "base_date", "block", F.posexplode(F.array(*HOURS)).alias("h", "population_500m"))
             .where(F.col("population_500m").isNotNull())
             .select("place_id", "place_name", "base_date", (F.col("block") * 24 + F.col("h")).alias("base_hour"), "population_500m"))
 
@@ -122,31 +135,54 @@ def _loaded_at(loaded_at: _dt.datetime | Column | None) -> Column:
     return F.lit(loaded_at).cast("timestamp")
 
 
-def popularity_index(nearby: DataFrame, loaded_at: _dt.datetime | Column | None = None) -> DataFrame:
-    """Score each place-hour against the place's all-time peak.
-
-    Both windows partition by ``place_id`` (the hour-of-day window refines it),
-    so Spark plans a single exchange for the two.  A window partition holds one
-    place's hours, which grows with the calendar span, not with the fact volume.
-    """
-    by_hour = Window.partitionBy("place_id", "base_hour")
-    by_place = Window.partitionBy("place_id")
+def _mart_row(peak: Column, mean: Column, loaded_at: _dt.datetime | Column | None) -> list[Column]:
     pop = F.col("population_500m")
-    return nearby.select(
-        "base_date",
+    return [
+        F.col("base_date"),
         F.col("base_hour").cast("bigint").alias("base_hour"),
-        "place_id",
-        "place_name",
+        F.col("place_id"),
+        F.col("place_name"),
         F.lit("population_500m").alias("source"),
         pop.cast("bigint").alias("population_nearby"),
-        ratio_index(pop, F.max(pop).over(by_place)).alias("popularity_index"),
-        F.avg(pop).over(by_hour).alias("baseline_avg"),
+        ratio_index(pop, peak).alias("popularity_index"),
+        mean.alias("baseline_avg"),
         english_weekday(F.col("base_date")).alias("day_of_week"),
         F.lit(False).alias("is_holiday"),
         F.lit(None).cast("string").alias("weather"),
         F.lit(None).cast("string").alias("event_name"),
         _loaded_at(loaded_at).alias("loaded_at"),
-    )
+    ]
+
+
+def popularity_index(nearby: DataFrame, loaded_at: _dt.datetime | Column | None = None) -> DataFrame:
+    """Score each place-hour against the place's all-time peak.
+
+    Both windows partition by ``place_id`` (the hour-of-day window refines it),
+    so Spark plans a single exchange for the two.  A window partition holds one
+    place's hours, which grows with the calendar span, not with the fact volume.
+    """
+    pop = F.col("population_500m")
+    return nearby.select(*_mart_row(F.max(pop).over(Window.partitionBy("place_id")),
+                                    F.avg(pop).over(Window.partitionBy("place_id", "base_hour")), loaded_at))
+
+
+def mart_by_date(days: DataFrame, loaded_at: _dt.datetime | Column | None = None) -> DataFrame:
+    """The mart of ``nearby_days``, dealt by date for a table that is stored by date.
+
+    Days are scored and dealt whole, and become hours where they are written: a
+    shuffle of the mart's own rows would repeat names and labels for each hour.
+    """
+    by_place, by_block = Window.partitionBy("place_id"), Window.partitionBy("place_id", "block")
+    scored = days.select("place_id", "place_name", "base_date", "block", F.array(*HOURS).alias("sums"),
+                         F.max(F.greatest(*HOURS)).over(by_place).alias("peak"),
+                         F.array(*[F.avg(c).over(by_block) for c in HOURS]).alias("means"))
+    tasks = _tasks(days)
+    dealt = scored.repartition(tasks, "base_date", F.pmod(F.xxhash64("place_id"), F.lit(-(-tasks // DATE_SHARE))))
+    hours = (dealt.select("place_id", "place_name", "base_date", "block", "peak", F.posexplode(F.arrays_zip("sums", "means")).alias("h", "v"))
+             .where(F.col("v.sums").isNotNull())
+             .select("place_id", "place_name", "base_date", (F.col("block") * 24 + F.col("h")).alias("base_hour"),
+                     F.col("v.sums").alias("population_500m"), "peak", F.col("v.means").alias("mean")))
+    return hours.select(*_mart_row(F.col("peak"), F.col("mean"), loaded_at))
 
 
 def popularity_mart(places: DataFrame, facts: DataFrame, radius_m: float = 500.0,
@@ -163,17 +199,21 @@ def baseline_index(mart: DataFrame) -> DataFrame:
 
 
 def merge_increment(old_mart: DataFrame, places: DataFrame, facts: DataFrame, increment: DataFrame,
-                    radius_m: float = 500.0, loaded_at: _dt.datetime | Column | None = None) -> DataFrame:
+                    radius_m: float = 500.0, loaded_at: _dt.datetime | Column | None = None,
+                    store: Callable[[DataFrame], DataFrame] = lambda reached: reached) -> DataFrame:
     """Upsert an increment of facts into a published mart.
 
     Every place within ``radius_m`` of an increment fact is rescored over its
     full history (``facts`` holds all facts, increment included): a late row, a
     new peak or a new hour changes that place's earlier rows too.  Rows of
     places the increment does not reach are carried over unchanged, their
-    ``loaded_at`` included.
+    ``loaded_at`` included.  All rows come dealt by date.
+
+    ``store`` may write the ids of the reached places and read them back.  Spark
+    then knows their size and need not shuffle the old mart to meet a few of them.
     """
     master = backfill_geom(places)
-    reached = place_fact_links(master, increment.where(is_usable(F.col("geom"))), radius_m).select("place_id").distinct()
-    fresh = popularity_mart(master.join(reached, "place_id", "left_semi"), facts, radius_m, loaded_at)
-    kept = old_mart.join(reached, "place_id", "left_anti")
+    reached = store(place_fact_links(master, increment.where(is_usable(F.col("geom"))), radius_m).select("place_id").distinct())
+    fresh = mart_by_date(nearby_days(master.join(reached, "place_id", "left_semi"), facts, radius_m), loaded_at)
+    kept = old_mart.join(reached, "place_id", "left_anti").hint("rebalance", "base_date")
     return kept.select(*MART_COLUMNS).unionByName(fresh.select(*MART_COLUMNS))

@@ -56,10 +56,10 @@ def radius_pairs(spark: SparkSession, root: str, radius_m: float = 500.0) -> Dat
 
 
 def publish_mart(spark: SparkSession, mart: DataFrame, lake: str | None = None) -> DataFrame:
-    """Replace the published mart: a new version partitioned by date, files
-    range-split by date and place and sorted by place and hour."""
+    """Replace the published mart, whose rows come dealt by date: a new version
+    partitioned by date, files sorted by place and hour."""
     path = publish(mart, f"{lake_root(spark, lake)}/{MART_TABLE}", partition_by=["base_date"],
-                   rebalance_by=["base_date"], sort_within=["base_date", "place_id", "base_hour"])
+                   sort_within=["base_date", "place_id", "base_hour"])
     return spark.read.parquet(path).select(*pop.MART_COLUMNS)
 
 
@@ -76,8 +76,7 @@ def popularity_mart(spark: SparkSession, root: str, radius_m: float = 500.0,
     facts = read_table(spark, root, "fact_population_hourly")
     nearby = pop.nearby_population(master, facts, radius_m)
     nearby.createOrReplaceTempView(NEARBY_VIEW)
-    mart = pop.popularity_index(spark.table(NEARBY_VIEW), loaded_at)
-    return publish_mart(spark, mart, lake)
+    return publish_mart(spark, pop.mart_by_date(pop.nearby_days(master, facts, radius_m), loaded_at), lake)
 
 
 def current_mart(spark: SparkSession, lake: str | None = None) -> DataFrame:
@@ -105,9 +104,10 @@ def mart_incremental_merge(spark: SparkSession, root: str, cutoff: _dt.datetime
     before = facts.where(F.col("loaded_at") < F.lit(cutoff))
     increment = facts.where(F.col("loaded_at") >= F.lit(cutoff))
     table = f"{lake}/{MART_TABLE}_merge"
-    old_path = publish(pop.popularity_mart(places, before, radius_m), table, partition_by=["base_date"], rebalance_by=["base_date"])
+    first = pop.mart_by_date(pop.nearby_days(pop.backfill_geom(places), before, radius_m))
+    old_path = publish(first, table, partition_by=["base_date"])
     old = spark.read.parquet(old_path).select(*pop.MART_COLUMNS)
-    merged = pop.merge_increment(old, places, facts, increment, radius_m)
-    path = publish(merged, table, partition_by=["base_date"], rebalance_by=["base_date"],
-                   sort_within=["base_date", "place_id", "base_hour"])
+    merged = pop.merge_increment(old, places, facts, increment, radius_m,
+                                 store=lambda reached: spark.read.parquet(publish(reached, f"{table}_reached")))
+    path = publish(merged, table, partition_by=["base_date"], sort_within=["base_date", "place_id", "base_hour"])
     return spark.read.parquet(path).select(*pop.MART_COLUMNS)

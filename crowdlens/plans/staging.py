@@ -136,8 +136,7 @@ def end_to_end_refresh(spark: SparkSession, root: str, lake: str | None = None,
     master = spark.read.schema(SCHEMAS["dim_place"]).parquet(publish(merged, f"{lake}/dim_place"))
     fact = publish_fact(spark, S.hourly_population(staged, read_table(spark, root, "dim_area"), loaded_at), lake)
     classified.unpersist()
-    mart = pop.popularity_index(pop.nearby_population(master, fact), loaded_at)
-    return publish_mart(spark, mart, lake)
+    return publish_mart(spark, pop.mart_by_date(pop.nearby_days(master, fact), loaded_at), lake)
 
 
 def match_place_area_names(spark: SparkSession, root: str, max_distance: int = 2) -> DataFrame:

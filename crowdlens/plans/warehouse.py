@@ -90,4 +90,5 @@ def reprocess_days_from_archive(spark: SparkSession, root: str, start_date: _dt.
     rebuilt = spark.read.schema(hours.schema).parquet(publish(hours, f"{lake}/rebuilt_hours"))
     kept = facts.join(rebuilt, ["area_id", "source", "base_date", "base_hour"], "left_anti")
     repaired = publish_fact(spark, kept.select(*S.FACT_COLUMNS).unionByName(rebuilt.select(*S.FACT_COLUMNS)), lake)
-    return publish_mart(spark, pop.popularity_mart(read_table(spark, root, "dim_place"), repaired), lake)
+    days = pop.nearby_days(pop.backfill_geom(read_table(spark, root, "dim_place")), repaired)
+    return publish_mart(spark, pop.mart_by_date(days), lake)

@@ -24,3 +24,15 @@ def test_merge_equals_full_rebuild(spark, odd):
     kept = merged.where(F.col("loaded_at") == F.lit(t_old)).select("place_id").distinct()
     assert reached.join(kept, "place_id").count() == 0
     assert increment.count() > 0 and reached.count() > 0
+
+
+def test_mart_is_dealt_by_date_as_days(spark, odd):
+    places = pop.backfill_geom(read_table(spark, odd, "dim_place"))
+    facts = read_table(spark, odd, "fact_population_hourly")
+    at = dt.datetime(2030, 1, 1)
+    got, want = pop.mart_by_date(pop.nearby_days(places, facts), at), pop.popularity_mart(places, facts, loaded_at=at)
+    assert got.dtypes == want.dtypes
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0 and want.count() > 0
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    # A plan begins with its last step: days become hours after they were dealt by date.
+    assert 0 < plan.index("Generate posexplode") < plan.index("Exchange hashpartitioning(base_date")
