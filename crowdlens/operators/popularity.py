@@ -99,10 +99,11 @@ def nearby_days(places: DataFrame, facts: DataFrame, radius_m: float = 500.0) ->
     also carries the day modulo ``SPREAD`` (each link is listed once for each), so
     a point within reach of very many places spreads its fan-out over several tasks.
 
-    Days come dealt by place, so windows over a place need no further shuffle.  The
-    number of tasks is set, as merging them by the size of the days would give a
-    task too many hours to sort.  Hours beyond 0 to 23 belong to further blocks of
-    the same date.
+    The numbers of tasks are set.  Merging them by the size of what they read would
+    give a task too many sums to hold, as a point's day becomes one for each place
+    near it, and too many hours to sort.  Days come dealt by place, so windows over
+    a place need no further shuffle.  Hours beyond 0 to 23 belong to further blocks
+    of the same date.
     """
     usable = facts.where(is_usable(F.col("geom")))
     hour = F.col("base_hour").cast("bigint")
@@ -113,7 +114,7 @@ def nearby_days(places: DataFrame, facts: DataFrame, radius_m: float = 500.0) ->
     links = (place_fact_links(places, usable, radius_m)
              .withColumn("spread", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))))
     met = ["fact_lng", "fact_lat", "spread"]
-    sums = (days.join(links, met, "inner")
+    sums = (days.repartition(_tasks(places), *met).join(links.repartition(_tasks(places), *met), met, "inner")
             .groupBy("place_id", "place_name", "base_date", "block")
             .agg(*[F.sum(F.col("copies") * F.col(c)).alias(c) for c in HOURS]))
     return sums.repartition(_tasks(places), "place_id")

@@ -45,3 +45,9 @@ def test_mart_windows_take_the_hours_where_they_are(spark, odd):
 def test_weekly_trend_shuffles_the_mart_once(spark):
     stored = spark.createDataFrame([], "place_id string, base_date date, base_hour bigint, population_nearby bigint")
     assert _plan(footfall.weekly_trend(stored)).count("Exchange ") == 1
+
+
+def test_sums_of_days_are_held_by_a_set_number_of_tasks(spark, odd):
+    plan = _plan(mart.mart_frame(spark, odd))
+    # Both sides: merged by the size of what they read, these tasks would hold too many sums.
+    assert len(re.findall(r"hashpartitioning\(fact_lng[^\n]*REPARTITION_BY_NUM", plan)) >= 2
