@@ -116,9 +116,10 @@ def _observed_at(text: Column) -> Column:
 
 
 def _count(v: Column) -> Column:
-    digits = F.regexp_extract(J.as_string(v), r"^\s*(-?[0-9]+)\s*$", 1)
-    return (F.when(J.kind(v).isin("TINYINT", "SMALLINT", "INT", "BIGINT"), F.try_variant_get(v, "$", "bigint"))
-            .when(digits != "", digits.try_cast("bigint")))
+    digits = F.regexp_extract(F.try_variant_get(v, "$", "string"), r"^\s*(-?[0-9]+)\s*$", 1)
+    return J.once(J.kind(v), lambda kind: (
+        F.when(kind == "STRING", digits.try_cast("bigint"))
+        .when(kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), F.try_variant_get(v, "$", "bigint"))))
 
 
 def _congestion_level(text: Column) -> Column:
@@ -129,27 +130,33 @@ POPULATION_FIELDS = ["observed_at", *COUNT_COLUMNS]
 
 
 def population_elements(classified: DataFrame) -> DataFrame:
-    """Each object in ``rows`` of successful population payloads, as a variant ``e``."""
-    ok = classified.where(F.col("ok") & (F.col("source") == POPULATION))
-    v = J.parse_checked(F.col("body"))
-    rows = J.field(v, "$.rows")
-    framed = ok.select("run_id", "collected_at", F.col("name").alias("request_name"),
-                       J.is_object(v).alias("is_obj"), rows.alias("rows"))
-    return _elements(framed.where(F.col("is_obj") & J.is_array(F.col("rows"))), F.col("rows"),
-                     ["run_id", "collected_at", "request_name"])
+    """Each object in ``rows`` of successful population payloads, as a variant ``e``.
+
+    A payload is parsed in the generator alone.  A filter on what it holds would parse it once more.
+    """
+    ok = classified.where((F.col("source") == POPULATION) & F.col("ok"))
+    rows = J.once(J.parse_checked(F.col("body")), lambda v: F.when(J.is_object(v), F.try_variant_get(v, "$.rows", "array<variant>")))
+    return (ok.select("run_id", "collected_at", F.col("name").alias("request_name"), F.posexplode(rows).alias("position", "e"))
+            .where(J.is_object(F.col("e"))))
 
 
 def stage_population(classified: DataFrame) -> DataFrame:
-    """Typed time, area, congestion and count columns from each payload row."""
+    """Typed time, area, congestion and count columns from each payload row.
+
+    The counts are typed as one array: an expression for each would make more code than the JVM compiles.
+    """
     e = F.col("e")
-    return population_elements(classified).select(
+    text = lambda name: J.once(J.field(e, f"$.{name}"), J.as_string)
+    typed = population_elements(classified).select(
         "run_id", "collected_at", "request_name", F.col("position").cast("int").alias("position"),
-        J.as_string(J.field(e, "$.area_id")).alias("area_id"),
-        strip_space(nfc(J.as_string(J.field(e, "$.area_name")))).alias("area_name"),
-        _observed_at(J.as_string(J.field(e, "$.observed_at"))).alias("observed_at"),
-        _congestion_level(J.as_string(J.field(e, "$.congestion_level"))).alias("congestion_level"),
-        J.as_string(J.field(e, "$.congestion_message")).alias("congestion_message"),
-        *[_count(J.field(e, f"$.{c}")).alias(c) for c in COUNT_COLUMNS])
+        text("area_id").alias("area_id"), text("area_name").alias("area_name"),
+        J.once(text("observed_at"), _observed_at).alias("observed_at"),
+        _congestion_level(text("congestion_level")).alias("congestion_level"),
+        text("congestion_message").alias("congestion_message"),
+        F.transform(F.array(*[J.field(e, f"$.{c}") for c in COUNT_COLUMNS]), _count).alias("counts"))
+    return typed.select(
+        "run_id", "collected_at", "request_name", "position", "area_id", strip_space(nfc(F.col("area_name"))).alias("area_name"),
+        "observed_at", "congestion_level", "congestion_message", *[F.col("counts")[i].alias(c) for i, c in enumerate(COUNT_COLUMNS)])
 
 
 def payload_cast_errors(classified: DataFrame) -> DataFrame:

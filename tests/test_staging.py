@@ -6,6 +6,7 @@ import re
 import unicodedata
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from crowdlens.operators import responses as R
 from crowdlens.operators import staging as S
@@ -92,3 +93,14 @@ def test_hourly_fact_keeps_last_poll_in_local_hour(spark):
     assert (row.base_date, row.base_hour) == (dt.date(2024, 1, 2), 0)
     assert row.population_total == 105 and row.area_name == "명동"
     assert (row.geom.lng, row.geom.lat) == (127.0, 37.5)
+
+
+def test_staging_parses_a_payload_once(spark):
+    # A payload made up for this test.
+    body = '{"rows": [{"area_id": "A", "observed_at": "2026-03-02T10:00:00Z", "population_total": " 12 "}, 5]}'
+    judged = spark.createDataFrame([("r", "seoul_population", "A", body, True)],
+                                   "run_id string, source string, name string, body string, ok boolean")
+    staged = S.stage_population(judged.withColumn("collected_at", F.current_timestamp()))
+    assert [(r.area_id, r.position, r.population_total) for r in staged.collect()] == [("A", 0, 12)]
+    plan = staged._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parsejson") + plan.lower().count("parse_json") == 1
