@@ -83,7 +83,7 @@ def reprocess_days_from_archive(spark: SparkSession, root: str, start_date: _dt.
     start_date = start_date or end_date - _dt.timedelta(days=6)
     if archive is None:
         archive = f"{lake}/archive_repair/{uuid.uuid4().hex}"
-        archive_payloads(spark, R.classify(read_table(spark, root, "responses")), archive, "documents")
+        archive_payloads(spark, R.judge(read_table(spark, root, "responses")), archive, "documents")
     staged = S.stage_population(archived_population(spark, archive))
     hours = (S.hourly_population(staged, read_table(spark, root, "dim_area"))
              .where(F.col("base_date").between(F.lit(start_date), F.lit(end_date))))

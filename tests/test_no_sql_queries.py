@@ -28,6 +28,12 @@ def test_raw_retention_split(spark, odd):
     assert {r.expired for r in got} == {True, False}
 
 
+def test_retention_judges_landed_bodies_once(spark, odd):
+    """What the archive was written from also tells its age, so nothing goes back to the landed bodies."""
+    read = ingest.raw_retention(spark, odd, days=20).inputFiles()
+    assert read and not [f for f in read if "responses.parquet" in f]
+
+
 def test_field_masks_project_staged_hits(spark, odd):
     hits = S.stage_places(R.classify(read_table(spark, odd, "responses")))
     for mask, cols in S.FIELD_MASKS.items():
