@@ -11,6 +11,7 @@ one task whole.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -129,34 +130,49 @@ def _congestion_level(text: Column) -> Column:
 POPULATION_FIELDS = ["observed_at", *COUNT_COLUMNS]
 
 
-def population_elements(classified: DataFrame) -> DataFrame:
+def population_elements(classified: DataFrame, parse: Callable[[Column], Column] = J.parse_checked) -> DataFrame:
     """Each object in ``rows`` of successful population payloads, as a variant ``e``.
 
     A payload is parsed in the generator alone.  A filter on what it holds would parse it once more.
+    With ``parse=J.parse`` that is also where bodies are checked, so ``ok`` may be true of broken ones.
     """
     ok = classified.where((F.col("source") == POPULATION) & F.col("ok"))
-    rows = J.once(J.parse_checked(F.col("body")), lambda v: F.when(J.is_object(v), F.try_variant_get(v, "$.rows", "array<variant>")))
+    rows = J.once(parse(F.col("body")), lambda v: F.when(J.is_object(v), F.try_variant_get(v, "$.rows", "array<variant>")))
     return (ok.select("run_id", "collected_at", F.col("name").alias("request_name"), F.posexplode(rows).alias("position", "e"))
             .where(J.is_object(F.col("e"))))
 
 
-def stage_population(classified: DataFrame) -> DataFrame:
-    """Typed time, area, congestion and count columns from each payload row.
+def _text(name: str) -> Column:
+    return J.once(J.field(F.col("e"), f"$.{name}"), J.as_string)
+
+
+def population_sightings(elements: DataFrame) -> DataFrame:
+    """Area and time of each payload row, typed; the rest stays in the variant ``e`` for ``read_details``."""
+    return elements.select(
+        "run_id", "collected_at", "request_name", F.col("position").cast("int").alias("position"),
+        _text("area_id").alias("area_id"), J.once(_text("observed_at"), _observed_at).alias("observed_at"), "e")
+
+
+def read_details(rows: DataFrame) -> DataFrame:
+    """Put typed name, congestion and count columns in place of the variant ``e``.
 
     The counts are typed as one array: an expression for each would make more code than the JVM compiles.
     """
-    e = F.col("e")
-    text = lambda name: J.once(J.field(e, f"$.{name}"), J.as_string)
-    typed = population_elements(classified).select(
-        "run_id", "collected_at", "request_name", F.col("position").cast("int").alias("position"),
-        text("area_id").alias("area_id"), text("area_name").alias("area_name"),
-        J.once(text("observed_at"), _observed_at).alias("observed_at"),
-        _congestion_level(text("congestion_level")).alias("congestion_level"),
-        text("congestion_message").alias("congestion_message"),
-        F.transform(F.array(*[J.field(e, f"$.{c}") for c in COUNT_COLUMNS]), _count).alias("counts"))
+    kept = [c for c in rows.columns if c != "e"]
+    typed = rows.select(
+        *kept, _text("area_name").alias("area_name"), _congestion_level(_text("congestion_level")).alias("congestion_level"),
+        _text("congestion_message").alias("congestion_message"),
+        F.transform(F.array(*[J.field(F.col("e"), f"$.{c}") for c in COUNT_COLUMNS]), _count).alias("counts"))
     return typed.select(
-        "run_id", "collected_at", "request_name", "position", "area_id", strip_space(nfc(F.col("area_name"))).alias("area_name"),
-        "observed_at", "congestion_level", "congestion_message", *[F.col("counts")[i].alias(c) for i, c in enumerate(COUNT_COLUMNS)])
+        *kept, strip_space(nfc(F.col("area_name"))).alias("area_name"), "congestion_level", "congestion_message",
+        *[F.col("counts")[i].alias(c) for i, c in enumerate(COUNT_COLUMNS)])
+
+
+def stage_population(classified: DataFrame) -> DataFrame:
+    """Typed time, area, congestion and count columns from each payload row."""
+    return read_details(population_sightings(population_elements(classified))).select(
+        "run_id", "collected_at", "request_name", "position", "area_id", "area_name", "observed_at",
+        "congestion_level", "congestion_message", *COUNT_COLUMNS)
 
 
 def payload_cast_errors(classified: DataFrame) -> DataFrame:
@@ -210,9 +226,15 @@ def snapshot_order(event_time: str = "event_time") -> Column:
 
 
 def latest_snapshots(rows: DataFrame, by: list[str]) -> DataFrame:
-    """The snapshot that counts for each group of timed rows."""
-    return (rows.groupBy(*by).agg(F.min_by(F.struct(*SNAPSHOT_COLUMNS), snapshot_order()).alias("r"))
-            .select(*by, *[F.col(f"r.{c}").alias(c) for c in SNAPSHOT_COLUMNS]))
+    """The snapshot that counts for each group of timed rows.
+
+    Of rows that still hold their variant ``e``, only these snapshots are read in full.
+    """
+    unread = "e" in rows.columns
+    kept = ["event_time", "collected_at", "run_id", "position", "e"] if unread else SNAPSHOT_COLUMNS
+    latest = (rows.groupBy(*by).agg(F.min_by(F.struct(*kept), snapshot_order()).alias("r"))
+              .select(*by, *[F.col(f"r.{c}").alias(c) for c in kept]))
+    return read_details(latest) if unread else latest
 
 
 def locate_hours(latest: DataFrame, areas: DataFrame, loaded_at: _dt.datetime | Column | None = None,

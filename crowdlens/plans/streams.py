@@ -59,7 +59,7 @@ def clean_population_stream(spark: SparkSession, root: str, lake: str | None = N
 
 
 def _batch_hours(spark: SparkSession, root: str, responses: DataFrame) -> DataFrame:
-    return E.hourly_facts(E.population_rows(responses), read_table(spark, root, "dim_area"))
+    return E.hourly_facts(E.population_sightings(responses), read_table(spark, root, "dim_area"))
 
 
 def hourly_population_stream(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from crowdlens.functions import json as J
 from crowdlens.functions.clock import local_clock
 from crowdlens.operators import responses as R
 from crowdlens.operators import staging as S
@@ -103,6 +104,12 @@ def population_rows(responses: DataFrame) -> DataFrame:
     return S.timed_rows(S.stage_population(R.judge(responses)))
 
 
+def population_sightings(responses: DataFrame) -> DataFrame:
+    """The same rows with only area and times read; a body is checked and parsed in one go."""
+    R.allow_repeated_keys(responses.sparkSession)
+    return S.timed_rows(S.population_sightings(S.population_elements(responses.withColumn("ok", R.answered()), J.parse)))
+
+
 def clean_population(rows: DataFrame) -> DataFrame:
     """One row for each area and observation time: the first one collected."""
     order = F.struct("collected_at", "run_id", "position")
@@ -112,7 +119,10 @@ def clean_population(rows: DataFrame) -> DataFrame:
 
 
 def hourly_facts(rows: DataFrame, areas: DataFrame) -> DataFrame:
-    """The hourly fact by event-time windows.  Local hours begin when UTC hours do, so the windows are the same."""
+    """The hourly fact by event-time windows, from typed rows or ``population_sightings``.
+
+    Local hours begin when UTC hours do, so the windows are the same.
+    """
     hours = S.latest_snapshots(rows.withColumn("window", F.window("event_time", "1 hour")), ["area_id", "window"])
     local = local_clock(F.col("window.start"))
     hours = hours.withColumns({"base_date": F.to_date(local), "base_hour": F.hour(local).cast("bigint")})
@@ -144,7 +154,7 @@ def clean_stream(landed: DataFrame, root: str, delay: str = "30 minutes") -> tup
 def hourly_stream(landed: DataFrame, root: str, areas: DataFrame, delay: str = "30 minutes",
                   then: Callable[[DataFrame], None] | None = None) -> tuple[EventTable, StreamingQuery]:
     """Append each hour to the hourly fact once the watermark has passed its end; ``then`` gets the hours that changed."""
-    table = _table(landed.sparkSession, f"{root}/fact_population_hourly", lambda r: hourly_facts(population_rows(r), areas), HOUR_KEY,
+    table = _table(landed.sparkSession, f"{root}/fact_population_hourly", lambda r: hourly_facts(population_sightings(r), areas), HOUR_KEY,
                    S.snapshot_order("base_time"), "base_date")
 
     def process(hours: DataFrame, batch_id: int) -> None:
@@ -152,7 +162,7 @@ def hourly_stream(landed: DataFrame, root: str, areas: DataFrame, delay: str = "
         if then is not None:
             then(table, changed)
 
-    rows = hourly_facts(population_rows(landed).withWatermark("event_time", delay), areas)
+    rows = hourly_facts(population_sightings(landed).withWatermark("event_time", delay), areas)
     return table, start(rows, process, f"{root}/_checkpoints/fact_population_hourly")
 
 

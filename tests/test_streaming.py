@@ -89,3 +89,13 @@ def test_stream_equals_batch_after_restart(spark):
     fact = S.hourly_population(S.stage_population(R.classify(responses)), areas)
     assert _same(hours.rows().select(*[c for c in fact.columns if c != "loaded_at"]), fact.drop("loaded_at"))
     assert _same(mart.rows().drop("loaded_at"), pop.popularity_mart(places, fact).drop("loaded_at"))
+
+
+def test_hours_are_chosen_before_rows_are_read_in_full(spark, odd):
+    """A body is parsed once, and the hours are those of rows that were typed first."""
+    responses, areas = read_table(spark, odd, "responses"), read_table(spark, odd, "dim_area")
+    hours = E.hourly_facts(E.population_sightings(responses), areas)
+    assert hours._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+    typed = E.hourly_facts(E.population_rows(responses), areas)
+    rows = lambda df: sorted(map(str, df.drop("loaded_at").collect()))
+    assert rows(hours) == rows(typed) != []
